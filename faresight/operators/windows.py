@@ -91,8 +91,8 @@ def lag_lead_global(df: DataFrame, order_by: list[str], value: str, prev_name: s
                     next_name: str = "next") -> DataFrame:
     """Previous and next ``value`` in one global order, null at the ends.
 
-    The rows are range-partitioned on the order (plus a salt, so a run of
-    equal keys can split) and materialised once with their partition id, so
+    Nulls sort last.  The rows are range-partitioned on the order (plus a
+    salt, so a run of equal keys can split) and materialised once with their partition id, so
     every later use sees the same buckets.  Neighbours are taken inside each
     bucket; the rows at bucket edges take them from the last row of the
     previous non-empty bucket and the first row of the next one, found on a
@@ -105,7 +105,7 @@ def lag_lead_global(df: DataFrame, order_by: list[str], value: str, prev_name: s
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     salt = _salt(df.columns, 1 << 20).alias("_salt")
     keyed = df.select("*", salt)
-    order_cols = [F.col(c).asc_nulls_first() for c in order_by] + [F.col("_salt")]
+    order_cols = [F.col(c).asc_nulls_last() for c in order_by] + [F.col("_salt")]
     bucketed = (keyed.repartitionByRange(n, *order_cols)
                 .withColumn("_bucket", F.spark_partition_id())
                 .checkpoint(eager=True))
@@ -114,11 +114,14 @@ def lag_lead_global(df: DataFrame, order_by: list[str], value: str, prev_name: s
              .withColumn(next_name, F.lead(value).over(w))
              .withColumn("_first", F.row_number().over(w) == 1)
              .withColumn("_last", F.lead(F.lit(1)).over(w).isNull()))
-    edge_struct = F.struct(*[F.col(c) for c in order_by], F.col("_salt"), F.col(value).alias("_v"))
-    edges = bucketed.groupBy("_bucket").agg(F.min(edge_struct).alias("_lo"), F.max(edge_struct).alias("_hi"))
+    # One row per bucket: the value of its first and of its last row (a
+    # struct keeps a null value apart from "no such row").
+    edges = (inner.where(F.col("_first") | F.col("_last")).groupBy("_bucket")
+             .agg(F.max(F.when(F.col("_first"), F.struct(F.col(value).alias("v")))).alias("_lo"),
+                  F.max(F.when(F.col("_last"), F.struct(F.col(value).alias("v")))).alias("_hi")))
     wb = Window.orderBy("_bucket")
-    edges = (edges.withColumn("_prev_edge", F.lag(F.col("_hi._v")).over(wb))
-             .withColumn("_next_edge", F.lead(F.col("_lo._v")).over(wb))
+    edges = (edges.withColumn("_prev_edge", F.lag(F.col("_hi.v")).over(wb))
+             .withColumn("_next_edge", F.lead(F.col("_lo.v")).over(wb))
              .select("_bucket", "_prev_edge", "_next_edge"))
     out = inner.join(F.broadcast(edges), "_bucket", "left")
     out = (out.withColumn(prev_name, F.when(F.col("_first"), F.col("_prev_edge")).otherwise(F.col(prev_name)))
