@@ -219,3 +219,19 @@ def rows_with_period(df: DataFrame, ts: str, name: str = "pickup_date") -> DataF
 def dates_in(df: DataFrame, col: str) -> list:
     """The distinct values of a date column (a short list: one per day)."""
     return [r[0] for r in df.select(col).distinct().collect()]
+
+
+def replace_partitions_by_key(spark: SparkSession, batch: DataFrame, path: str, key: str) -> None:
+    """Delete-insert on a partition key: every partition the batch touches
+    holds exactly the batch's rows afterwards; no other partition is
+    rewritten."""
+    batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(key).parquet(path)
+
+
+def append_with_new_columns(spark: SparkSession, batch: DataFrame, path: str) -> DataFrame:
+    """Append a batch that may bring new columns; reading with schema merging
+    gives old rows null in them, columns ordered target first."""
+    old_cols = spark.read.parquet(path).columns
+    batch.write.mode("append").parquet(path)
+    merged = spark.read.option("mergeSchema", True).parquet(path)
+    return merged.select(*old_cols, *[c for c in merged.columns if c not in old_cols])
