@@ -235,3 +235,42 @@ def append_with_new_columns(spark: SparkSession, batch: DataFrame, path: str) ->
     batch.write.mode("append").parquet(path)
     merged = spark.read.option("mergeSchema", True).parquet(path)
     return merged.select(*old_cols, *[c for c in merged.columns if c not in old_cols])
+
+
+def define_view(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Keep a model as a view: registered by name, never stored."""
+    df.createOrReplaceTempView(name)
+    return spark.table(name)
+
+
+def truncate_insert_table(spark: SparkSession, batch: DataFrame, path: str) -> DataFrame:
+    """Replace all rows of the table at ``path`` by the batch, keeping the
+    table's schema (columns and types)."""
+    schema = spark.read.parquet(path).schema
+    return rewrite_table(spark, cast_to_schema(batch, schema), path)
+
+
+def scd2_by_time(history: DataFrame | None, batch: DataFrame, key: list[str], ts: str) -> DataFrame:
+    """Type-2 history driven by a source timestamp: for each key, batch rows
+    later than the current version open new versions (each valid until the
+    next one); the current version is closed at the first of them."""
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    w = Window.partitionBy(*key).orderBy(F.col(ts))
+    if history is not None:
+        current = history.where(F.col("is_current"))
+        top = current.select(*key, F.col("valid_from").alias("_cur_from"))
+        batch = batch.join(top, key, "left").where(F.col("_cur_from").isNull() | (F.col(ts) > F.col("_cur_from"))
+                                                   ).drop("_cur_from")
+    versions = (batch.withColumn("valid_from", F.col(ts)).withColumn("valid_to", F.lead(ts).over(w))
+                .withColumn("is_current", F.col("valid_to").isNull()))
+    if history is None:
+        return versions
+    first_new = versions.groupBy(*key).agg(F.min("valid_from").alias("_close"))
+    cur = history.where(F.col("is_current")).join(first_new, key, "left")
+    closed_now = cur.withColumns({
+        "valid_to": F.coalesce(F.col("valid_to"), F.col("_close")),
+        "is_current": F.col("_close").isNull()}).drop("_close")
+    return history.where(~F.col("is_current")).unionByName(closed_now).unionByName(
+        versions.select(*history.columns))

@@ -139,3 +139,38 @@ def read_monthly_files(spark: SparkSession, root: str, services: dict[str, Struc
     for p in parts[1:]:
         out = out.unionByName(p, allowMissingColumns=True)
     return out, skipped
+
+
+def read_csv_inferred(spark: SparkSession, paths: list[str] | str, infer: bool = False,
+                      sample: float = 1.0) -> DataFrame:
+    """Header CSV as all strings, or typed from a sample (``sample`` < 1) or
+    the whole file.  Inference costs an extra pass; declared schemas are
+    preferred for production loads."""
+    reader = spark.read.option("header", True)
+    if infer:
+        reader = reader.option("inferSchema", True).option("samplingRatio", sample)
+    return reader.csv(paths)
+
+
+def write_range_partitioned(df: DataFrame, path: str, col: str, width: int, name: str | None = None) -> None:
+    """Partition by integer range: ``floor(col / width)``."""
+    name = name or f"{col}_range"
+    df.withColumn(name, F.floor(F.col(col) / width)).write.mode("overwrite").partitionBy(name).parquet(path)
+
+
+def write_ingest_partitioned(df: DataFrame, path: str, loaded_at: str, unit: str = "day",
+                             name: str = "ingested") -> None:
+    """Partition by the load time truncated to ``unit`` (appends)."""
+    part = F.date_format(F.date_trunc(unit, F.lit(loaded_at).cast("timestamp")), "yyyy-MM-dd'T'HH")
+    df.withColumn(name, part).write.mode("append").partitionBy(name).parquet(path)
+
+
+def recluster(spark: SparkSession, src: str, dst: str, partition: str, cluster_by: list[str]) -> None:
+    """Re-sort a partitioned table after appends: rows range-partitioned on
+    (partition, cluster columns) and sorted inside each task, written to
+    ``dst`` (a new folder; the table can then be pointed there)."""
+    df = spark.read.parquet(src)
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = [F.col(partition)] + [F.col(c) for c in cluster_by]
+    (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+     .write.mode("overwrite").partitionBy(partition).parquet(dst))
