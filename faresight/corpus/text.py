@@ -105,8 +105,9 @@ def character_histogram(docs: DataFrame, width: int = 15, body: str = "body") ->
     partial = docs.where(F.col(body).isNotNull()).select(F.col(body).alias("body")).mapInPandas(
         _ascii_counts, "code int, n bigint")
     counts = partial.groupBy("code").agg(F.sum("n").alias("n"))
-    top = F.max("n").over(Window.partitionBy())
-    return counts.withColumn("bar", F.greatest(F.lit(1), F.floor(F.col("n") * width / top)).cast("int"))
+    counts = counts.withColumn("_top", F.max("n").over(Window.partitionBy()))
+    bar = F.greatest(F.lit(1), F.expr(f"(n * {int(width)}) div _top"))
+    return counts.select("code", "n", bar.cast("int").alias("bar"))
 
 
 def split_lines(docs: DataFrame, id_col: str, body: str = "body", keep: list[str] | None = None) -> DataFrame:

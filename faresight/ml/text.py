@@ -18,7 +18,7 @@ from faresight.operators.joins import bounded_broadcast
 from faresight.sources.tables import read_table
 
 
-def text_features(text_col: str = "text", num_features: int = 1 << 16) -> list:
+def text_features(text_col: str = "text", num_features: int = 1 << 14) -> list:
     """Tokens (lower-case words), hashed term counts, IDF weights."""
     return [RegexTokenizer(inputCol=text_col, outputCol="_tokens", pattern="\\W+", minTokenLength=1),
             HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=num_features),
@@ -34,7 +34,7 @@ def classify_documents(docs: DataFrame, labels: DataFrame, label: str = "quality
         labels.select("doc_id", F.col(label).cast("double").alias("label")), "doc_id", "left")
     rows = rows.withColumn("split", split_flag(["doc_id"]))
     train = rows.where(F.col("label").isNotNull() & (F.col("split") == "train"))
-    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=30)
     model = Pipeline(stages=text_features() + [lr]).fit(train)
     scored = model.transform(rows).withColumn("probability", vector_to_array("probability")[1])
     out = scored.select("doc_id", "probability",

@@ -81,14 +81,24 @@ LOAD_MONTH_COLUMNS = ["unique_row_id", "filename", "VendorID", "tpep_pickup_date
                       "improvement_surcharge", "total_amount", "congestion_surcharge"]
 
 
+def load_months_in_order(spark: SparkSession, raw: DataFrame, target_path: str) -> int:
+    """Load every monthly file of ``raw`` into the keyed table with the
+    result of loading them one by one in name order: a row enters when its
+    key occurs in no earlier file and not in the target.  One job for all
+    files instead of one per file."""
+    batch = first_occurrence(keyed_yellow_rows(raw), ["unique_row_id"], "filename")
+    return load_new_rows(spark, batch, target_path)
+
+
 def load_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the monthly yellow files in name order into an empty keyed
-    table, then the last file again (which adds nothing)."""
+    table, then the last file again as a monthly rerun (which adds
+    nothing)."""
     raw = read_table(spark, data_dir, "yellow_trips")
     target = scratch_path(spark, "yellow_keyed")
-    files = sorted(r[0] for r in raw.select("source_file").distinct().collect())
-    for name in files + files[-1:]:
-        load_month(spark, raw.where(F.col("source_file") == name), target)
+    load_months_in_order(spark, raw, target)
+    last = raw.agg(F.max("source_file")).first()[0]
+    load_month(spark, raw.where(F.col("source_file") == last), target)
     return spark.read.parquet(target).select(*LOAD_MONTH_COLUMNS)
 
 
