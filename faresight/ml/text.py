@@ -74,8 +74,18 @@ def cluster_vectors(df: DataFrame, k: int = 8, id_col: str = "vec_id", vec_col:
                     max_rounds: int = 100, seed: int = 11) -> DataFrame:
     """k-means: MLlib's k-means|| start and iterations, then Lloyd rounds
     on exact means until no vector changes cluster, so every vector sits in
-    the cluster of its nearest mean."""
-    vectors = df.select(id_col, F.col(vec_col).cast("array<double>").alias("vec")).cache()
+    the cluster of its nearest mean.  Rows whose vector is null, holds a
+    null or NaN, or differs in length from the common one get a null
+    cluster."""
+    rows = df.select(id_col, F.col(vec_col).cast("array<double>").alias("vec"))
+    # vectors with a null, a null element or another length cannot be placed
+    dim = (rows.where(F.col("vec").isNotNull()).groupBy(F.size("vec").alias("d")).count()
+           .orderBy(F.col("count").desc(), F.col("d").asc()).first())
+    if dim is None:
+        return df.select(id_col, F.lit(None).cast("int").alias("cluster"))
+    complete = (F.col("vec").isNotNull() & (F.size("vec") == dim["d"])
+                & F.forall("vec", lambda x: x.isNotNull() & ~F.isnan(x)))
+    vectors = rows.where(complete).cache()
     distinct = vectors.select("vec").distinct().limit(k).count()
     km = KMeans(k=min(k, distinct), seed=seed, featuresCol="features", maxIter=50, tol=1e-9)
     model = km.fit(vectors.withColumn("features", array_to_vector("vec")))
@@ -88,9 +98,10 @@ def cluster_vectors(df: DataFrame, k: int = 8, id_col: str = "vec_id", vec_col:
         assigned = moved.drop("_old").checkpoint()
         if not changed:
             break
-    out = assigned.select(id_col, "cluster")
+    placed = assigned.select(id_col, "cluster")
     vectors.unpersist()
-    return out
+    unplaced = rows.where(~complete).select(id_col, F.lit(None).cast("int").alias("cluster"))
+    return placed.unionByName(unplaced)
 
 
 def cluster_embeddings_job(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
