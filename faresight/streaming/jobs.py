@@ -159,19 +159,42 @@ def windowed_sink(name: str, minutes: int, keys: list[str], aggs: dict, slide_mi
 def session_sink(name: str, gap_minutes: int = 5, key: str = "PULocationID"):
     """Sessions per key: a new session starts when the gap to the previous
     counted event is more than ``gap_minutes``; a session ends at its last
-    event plus the gap.  The result is partitioned by key; each batch
-    recomputes the sessions of the keys it touched from the log."""
+    event plus the gap.  The result is partitioned by key.
+
+    A batch can only change the sessions of a key that end at or after the
+    key's first new event; earlier sessions are final.  So for each touched
+    key the sessions are recomputed from the start of the first session it
+    can reach, reading only the log from that date on, and the key's
+    partition is rewritten with the final sessions plus the recomputed ones.
+    """
+    schema = f"window_start timestamp_ntz, window_end timestamp_ntz, num_trips bigint, {key} int"
 
     def sink(spark: SparkSession, batch_log: DataFrame, batch_id: int, paths: StreamPaths) -> None:
-        touched = counted(batch_log).select(key).distinct()
-        if touched.limit(1).count() == 0:
+        first_new = counted(batch_log).groupBy(key).agg(F.min("event_time").alias("_t0")).cache()
+        if first_new.limit(1).count() == 0:
+            first_new.unpersist()
             return
-        events = counted(spark.read.parquet(paths.log)).alias("e").join(
-            touched.alias("t"), F.col(f"e.{key}").eqNullSafe(F.col(f"t.{key}")), "left_semi")
-        sessions = sessionize(events, key, gap_minutes)
+        existing = read_result(spark, paths.table(name), schema).select("window_start", "window_end", "num_trips",
+                                                                        key)
+        ex = existing.alias("x")
+        fn = first_new.alias("f")
+        reach = (fn.join(ex, F.col(f"f.{key}").eqNullSafe(F.col(f"x.{key}")), "left")
+                 .groupBy(F.col(f"f.{key}").alias(key), F.col("f._t0").alias("_t0"))
+                 .agg(F.min(F.when(F.col("x.window_end") >= F.col("f._t0"), F.col("x.window_start"))).alias("_s")))
+        cutoffs = reach.select(key, F.least(F.col("_t0"), F.coalesce(F.col("_s"), F.col("_t0"))).alias("_cut")).cache()
+        earliest = cutoffs.agg(F.min("_cut")).first()[0]
+        log = spark.read.parquet(paths.log).where(F.col("event_date") >= F.lit(earliest.date()))
+        c = cutoffs.alias("c")
+        events = (counted(log).alias("e").join(c, F.col(f"e.{key}").eqNullSafe(F.col(f"c.{key}")), "inner")
+                  .where(F.col("e.event_time") >= F.col("c._cut")).select("e.*"))
+        kept = (existing.alias("k").join(c, F.col(f"k.{key}").eqNullSafe(F.col(f"c.{key}")), "inner")
+                .where(F.col("k.window_start") < F.col("c._cut")).select("k.*"))
+        sessions = kept.unionByName(sessionize(events, key, gap_minutes))
         stage = scratch_path(spark, f"{name}_stage")
         sessions.write.parquet(stage)
         _overwrite(spark.read.parquet(stage), paths.table(name), [key])
+        cutoffs.unpersist()
+        first_new.unpersist()
 
     return sink
 

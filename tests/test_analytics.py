@@ -25,6 +25,8 @@ CASES = {
     "monthly_location_revenue": marts.monthly_location_revenue_job,
     "hourly_zone_revenue_compare": marts.hourly_zone_revenue_compare_job,
     "dim_zones": trips.dim_zones_job,
+    "hourly_zone_revenue": marts.hourly_zone_revenue_job,
+    "payment_category_stats": marts.payment_category_stats_job,
 }
 
 

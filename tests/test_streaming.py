@@ -128,3 +128,20 @@ def test_publish_round_trip(spark, sf001):
     have = sorted((m["lpep_pickup_datetime"], m["PULocationID"], m["DOLocationID"], m["passenger_count"],
                    m["total_amount"]) for m in msgs)
     assert have == want
+
+
+def test_sessions_over_many_batches_equal_one_pass(spark, sf001):
+    """Sessions refreshed batch by batch (one small file per batch) equal
+    the sessions of the whole topic."""
+    msgs = spark.read.parquet(f"{sf001}/trip_messages.parquet")
+    folder = scratch_path(spark, "topic_sessions")
+    bounds = msgs.approxQuantile("msg_id", [i / 8 for i in range(1, 8)], 0.0)
+    edges = [-1] + [int(b) for b in bounds] + [1 << 62]
+    import time
+    for i in range(8):
+        msgs.where((msgs.msg_id > edges[i]) & (msgs.msg_id <= edges[i + 1])).coalesce(1).write.parquet(
+            f"{folder}/part_{i:02d}")
+        time.sleep(0.05)
+    got = jobs.stream_session_pickup(spark, f"{folder}/part_*/*.parquet", scratch_path(spark, "sess"),
+                                     max_files_per_trigger=1).collect()
+    assert_same_rows(got, ref.sessions(ref.classify(_messages("sf0.01"))))
