@@ -17,7 +17,6 @@ rows: a restart neither loses nor repeats a message.
 from __future__ import annotations
 
 import datetime as dt
-import os
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -60,8 +59,9 @@ def topic_stream(spark: SparkSession, topic_path: str, max_files_per_trigger: in
     reader = spark.readStream.schema(TOPIC_DDL)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if topic_path.endswith(".parquet") and not os.path.isdir(topic_path.replace("file:", "")):
-        # a single file is read through a one-file pattern
+    if topic_path.endswith(".parquet"):
+        # a one-name pattern: the file source then accepts a single file as
+        # well as a folder of files
         topic_path = topic_path[:-1] + "[" + topic_path[-1] + "]"
     df = reader.parquet(topic_path)
     if start_published:
@@ -83,6 +83,7 @@ def _overwrite(df: DataFrame, path: str, partition_by: list[str]) -> None:
 
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, paths: StreamPaths, sinks: list,
                   delay_seconds: int = 5) -> None:
+    batch = batch.persist()
     prior = _prior_max(spark, paths, batch_id)
     classified = classify_messages(batch, prior, delay_seconds).select(*LOG_COLUMNS).withColumns(
         {"event_date": F.to_date("event_time"), "batch_id": F.lit(batch_id).cast("bigint")})
@@ -92,6 +93,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, paths: S
     top = max([t for t in (prior, new_max) if t is not None], default=None)
     state = spark.createDataFrame([(batch_id, top)], "batch_id bigint, max_event_time timestamp_ntz")
     _overwrite(state, paths.state, ["batch_id"])
+    batch.unpersist()
     for sink in sinks:
         sink(spark, logged, batch_id, paths)
 
