@@ -45,16 +45,20 @@ def load_new_rows(spark: SparkSession, batch: DataFrame, target_path: str, key:
     """Append the batch rows whose key the target lacks (copies inside the
     batch all go in); create the target if absent.
 
-    The key includes the pickup time, so a key can only exist in the
-    partitions of the batch's own pickup dates: only those are read.
-    Returns the number of dates touched.
+    The batch is computed once and staged.  The key includes the pickup
+    time, so a key can only exist in the partitions of the batch's own
+    pickup dates: only those target partitions are read.  Returns the
+    number of dates touched.
     """
-    create_if_absent(spark, target_path, batch.schema, [PARTITION])
-    dates = dates_in(batch, PARTITION)
+    stage = scratch_path(spark, "load_batch")
+    batch.write.parquet(stage)
+    staged = spark.read.parquet(stage)
+    create_if_absent(spark, target_path, staged.schema, [PARTITION])
+    dates = dates_in(staged, PARTITION)
     if not dates:
         return 0
-    target = spark.read.schema(batch.schema).parquet(target_path).where(F.col(PARTITION).isin(dates))
-    append_table(merge_insert_new(target, batch, [key]), target_path, [PARTITION])
+    target = spark.read.schema(staged.schema).parquet(target_path).where(F.col(PARTITION).isin(dates))
+    append_table(merge_insert_new(target, staged, [key]), target_path, [PARTITION])
     return len(dates)
 
 

@@ -1,7 +1,5 @@
 """Model jobs against the laws their results must obey."""
 
-import math
-import os
 import re
 
 import numpy as np
@@ -100,3 +98,15 @@ def test_index_pages(spark, sf001):
     rows = out.limit(50).collect()
     assert rows and all(len(r["embedding"]) == 512 for r in rows)
     assert all("<" not in r["text"] or ">" not in r["text"] for r in rows)
+
+
+def test_recommendations_for_heavy_buyer_are_exact(spark):
+    # parts seen: 0-11, 13 and 14; a customer who bought 0-11 can only get 13 and 14
+    rows = [(1, p, 1.0 + p % 3) for p in range(12)] + [(2, 0, 2.0), (3, 14, 1.0), (2, 13, 4.0)]
+    inter = spark.createDataFrame(rows, "o_custkey bigint, l_partkey bigint, strength double")
+    recs = recommend.recommend_unbought(inter, k=10).toPandas()
+    heavy = recs[recs["o_custkey"] == 1]
+    assert sorted(heavy["l_partkey"]) == [13, 14]
+    for cust in (2, 3):
+        mine = recs[recs["o_custkey"] == cust]
+        assert len(mine) == 10 and mine["l_partkey"].is_unique
