@@ -234,7 +234,11 @@ def distinct_vendors_in_range_job(spark: SparkSession, data_dir: str, lo: str =
     return y.where(F.col("tpep_dropoff_datetime").between(_ts(lo), _ts(hi))).select("VendorID").distinct()
 
 
-def approx_distinct_zone_pairs_job(spark: SparkSession, data_dir: str, rsd: float = 0.02) -> DataFrame:
+def approx_distinct_zone_pairs_job(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct (pickup, dropoff) pairs per pickup month with
+    HyperLogLog++ sketches (mergeable, so the aggregate is partial and
+    final), and the exact row count.  The sketch is sized for 1% relative
+    standard error, well inside a 2% target."""
     y = _yellow(spark, data_dir, ["tpep_pickup_datetime", "PULocationID", "DOLocationID"])
     rows = y.withColumn("pickup_month", month_start("tpep_pickup_datetime"))
     est = rows.groupBy("pickup_month").agg(

@@ -77,3 +77,14 @@ def test_union_trip_feeds_keeps_every_row(spark, sf001):
     for service, table in [("green", "green_trips"), ("yellow", "yellow_trips"), ("fhv", "fhv_trips")]:
         assert counts[service] == spark.read.parquet(f"{sf001}/{table}.parquet").count()
     assert out.where((F.col("service") == "fhv") & F.col("vendor_id").isNotNull()).count() == 0
+
+
+def test_approx_zone_pairs_within_bound(spark, sf001):
+    got = {r["pickup_month"]: (r["approx_pairs"], r["exact_rows"])
+           for r in analytics.approx_distinct_zone_pairs_job(spark, sf001).collect()}
+    _, exact = duckdb_rows(sf001, "SELECT CAST(date_trunc('month', tpep_pickup_datetime) AS DATE), "
+                                  "count(DISTINCT (PULocationID, DOLocationID)), count(*) FROM yellow_trips GROUP BY 1")
+    assert len(got) == len(exact)
+    for month, pairs, n in exact:
+        approx, rows = got[month]
+        assert rows == n and abs(approx - pairs) <= 0.06 * pairs
