@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faresight.session import scratch_path
-from faresight.sources.tables import read_table
+from faresight.sources.tables import read_table, spread
 
 # One alternation, tried left to right at each position: a literal (kept as
 # group 1), a block comment, or a line comment.
@@ -121,7 +121,7 @@ def failure_rate_by_repo(files: DataFrame, findings: DataFrame, id_col: str = "f
 
 def strip_code_comments_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stripped files; the removed share per repo is written as a side table."""
-    files = read_table(spark, data_dir, "code_files", ["file_id", "repo", "content"])
+    files = spread(read_table(spark, data_dir, "code_files", ["file_id", "repo", "content"]))
     stripped = strip_code_comments(files)
     path = scratch_path(spark, "stripped_code")
     stripped.write.mode("overwrite").parquet(path)
@@ -132,7 +132,7 @@ def strip_code_comments_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bracket_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bracket findings; the failure rate per repo is written as a side table."""
-    files = read_table(spark, data_dir, "code_files", ["file_id", "repo", "content"])
+    files = spread(read_table(spark, data_dir, "code_files", ["file_id", "repo", "content"]))
     path = scratch_path(spark, "bracket_findings")
     bracket_audit(files).write.mode("overwrite").parquet(path)
     findings = spark.read.parquet(path)

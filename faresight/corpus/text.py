@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from faresight.session import scratch_path
-from faresight.sources.tables import read_table
+from faresight.sources.tables import read_table, spread
 
 # Word separators: space, tab and newline only.
 WORD_SEPARATORS = "[ \t\n]+"
@@ -234,7 +234,7 @@ def repeated_run_report(docs: DataFrame, min_run: int = 4, id_col: str = "text_i
 # ---------------------------------------------------------------- jobs
 
 def _texts(spark: SparkSession, data_dir: str, cols=("text_id", "source", "body")) -> DataFrame:
-    return read_table(spark, data_dir, "raw_texts", list(cols))
+    return spread(read_table(spark, data_dir, "raw_texts", list(cols)))
 
 
 def corpus_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:

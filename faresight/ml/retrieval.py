@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from faresight.corpus.text import chunk_documents
 from faresight.operators.joins import bounded_broadcast
-from faresight.sources.tables import read_table
+from faresight.sources.tables import read_table, spread
 
 SHINGLE_WORDS = 5
 
@@ -43,27 +43,33 @@ def index_pages(pages: DataFrame, width: int = 400, num_features: int = 512) ->
                             HashingTF(inputCol="_tok", outputCol="_tf", numFeatures=num_features),
                             IDF(inputCol="_tf", outputCol="_idf"),
                             Normalizer(inputCol="_idf", outputCol="_vec", p=2.0)])
+    chunks = chunks.persist()
     model = pipe.fit(chunks)
     out = model.transform(chunks)
     return out.select("page_id", "chunk_no", "text", vector_to_array("_vec", "float32").alias("embedding"))
 
 
 def index_pages_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return index_pages(read_table(spark, data_dir, "pages"))
+    return index_pages(spread(read_table(spark, data_dir, "pages")))
 
 
-def shingles(df: DataFrame, id_col: str, text_col: str, n: int = SHINGLE_WORDS) -> DataFrame:
-    """Distinct hashed n-word shingles of each text (words split on white
-    space)."""
-    split = F.filter(F.split(F.coalesce(F.col(text_col), F.lit("")), "\\s+"), lambda w: w != "")
-    # the word array is a column of its own, so the lambda reads it instead
-    # of splitting the text again for every shingle
-    with_words = df.select(id_col, split.alias("_words"))
-    words = F.col("_words")
-    grams = F.transform(F.sequence(F.lit(0), F.greatest(F.size(words) - n, F.lit(-1))),
-                        lambda i: F.xxhash64(F.array_join(F.slice(words, i + 1, n), " ")))
-    return (with_words.select(id_col, F.explode(F.when(F.size(words) >= n, grams).otherwise(F.array())).alias("sh"))
-            .distinct())
+def shingle_pattern(n: int) -> str:
+    """A zero-width match at every word start capturing the next ``n`` words
+    (words separated by single blanks)."""
+    return rf"(?<![^ ])(?=([^ ]+(?: [^ ]+){{{n - 1}}}))"
+
+
+def shingles(df: DataFrame, id_col: str, text_col: str, n: int = SHINGLE_WORDS, keep: DataFrame | None = None
+             ) -> DataFrame:
+    """Distinct hashed n-word shingles of each text (white space collapsed);
+    with ``keep``, only shingles found in it (a semi join applied before the
+    de-duplication, so most rows are dropped early)."""
+    norm = F.trim(F.regexp_replace(F.coalesce(F.col(text_col), F.lit("")), r"\s+", " "))
+    grams = F.regexp_extract_all(norm, F.lit(shingle_pattern(n)), 1)
+    out = df.select(id_col, F.explode(grams).alias("_g")).select(id_col, F.xxhash64("_g").alias("sh"))
+    if keep is not None:
+        out = out.join(keep, "sh", "left_semi")
+    return out.distinct()
 
 
 def retrieve_similar(docs: DataFrame, queries: DataFrame, k: int = 5, stop_share: float = 0.05,
@@ -74,7 +80,7 @@ def retrieve_similar(docs: DataFrame, queries: DataFrame, k: int = 5, stop_share
     spark = docs.sparkSession
     q = shingles(queries, "item_id", "text")
     q_keys = bounded_broadcast(q.select("sh").distinct())
-    d = shingles(docs, "doc_id", "text").join(q_keys, "sh", "left_semi")
+    d = shingles(docs, "doc_id", "text", keep=q_keys).persist()
     n_docs = docs.count()
     df_counts = d.groupBy("sh").agg(F.count(F.lit(1)).alias("df"))
     limit = max(stop_min_docs, int(stop_share * n_docs))
@@ -99,5 +105,5 @@ def retrieve_similar(docs: DataFrame, queries: DataFrame, k: int = 5, stop_share
 
 
 def retrieve_benchmark_passages_job(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    return retrieve_similar(read_table(spark, data_dir, "documents", ["doc_id", "text"]),
+    return retrieve_similar(spread(read_table(spark, data_dir, "documents", ["doc_id", "text"])),
                             read_table(spark, data_dir, "benchmark"), k)

@@ -12,28 +12,35 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faresight.ml.common import split_flag
-from faresight.sources.tables import read_table
+from faresight.sources.tables import read_table, spread
 
 
-def text_features(text_col: str = "text", num_features: int = 1 << 14) -> list:
-    """Tokens (lower-case words), hashed term counts, IDF weights."""
+def term_counts(text_col: str = "text", num_features: int = 1 << 14) -> list:
+    """Tokens (lower-case words) and hashed term counts."""
     return [RegexTokenizer(inputCol=text_col, outputCol="_tokens", pattern="\\W+", minTokenLength=1),
-            HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=num_features),
-            IDF(inputCol="_tf", outputCol="features")]
+            HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=num_features)]
 
 
 def classify_documents(docs: DataFrame, labels: DataFrame, label: str = "quality") -> tuple[DataFrame, DataFrame]:
-    """Train a logistic regression of ``label`` on labelled documents of the
-    train split (by doc id hash), score every document.  Returns the scores
+    """Train a logistic regression of ``label`` on IDF-weighted term counts
+    of labelled documents in the train split (by doc id hash) and score
+    every document.  Texts are tokenised once; the sparse counts are kept
+    for the IDF fit, the training and the scoring.  Returns the scores
     (doc_id, probability, prediction) and the held-out labelled rows with
     their probability."""
     rows = docs.select("doc_id", F.coalesce(F.col("text"), F.lit("")).alias("text")).join(
         labels.select("doc_id", F.col(label).cast("double").alias("label")), "doc_id", "left")
     rows = rows.withColumn("split", split_flag(["doc_id"]))
-    train = rows.where(F.col("label").isNotNull() & (F.col("split") == "train"))
+    # the sparse counts are far smaller than the texts: fewer, larger
+    # partitions keep the iterative training's per-task cost low
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    counts = (Pipeline(stages=term_counts()).fit(rows).transform(rows).drop("text", "_tokens")
+              .coalesce(cores).persist())
+    train = counts.where(F.col("label").isNotNull() & (F.col("split") == "train"))
+    idf = IDF(inputCol="_tf", outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=30)
-    model = Pipeline(stages=text_features() + [lr]).fit(train)
-    scored = model.transform(rows).withColumn("probability", vector_to_array("probability")[1])
+    model = Pipeline(stages=[idf, lr]).fit(train)
+    scored = model.transform(counts).withColumn("probability", vector_to_array("probability")[1])
     out = scored.select("doc_id", "probability",
                         (F.col("probability") >= 0.5).cast("int").alias("prediction"), "label", "split")
     held_out = out.where(F.col("label").isNotNull() & (F.col("split") == "eval"))
@@ -41,7 +48,7 @@ def classify_documents(docs: DataFrame, labels: DataFrame, label: str = "quality
 
 
 def classify_document_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    scores, _ = classify_documents(read_table(spark, data_dir, "documents", ["doc_id", "text"]),
+    scores, _ = classify_documents(spread(read_table(spark, data_dir, "documents", ["doc_id", "text"])),
                                    read_table(spark, data_dir, "labels"))
     return scores
 

@@ -21,3 +21,18 @@ def read_parquet(spark: SparkSession, paths: list[str] | str, columns: list[str]
         paths = [paths]
     df = spark.read.parquet(*paths)
     return df.select(*columns) if columns else df
+
+
+def spread(df: DataFrame, factor: int = 2) -> DataFrame:
+    """Spread a scan with fewer partitions than the cluster has cores.
+
+    A small file of few large row groups is read by few tasks, leaving cores
+    idle during CPU-heavy per-row work (tokenising, regular expressions).
+    Only then are the rows redistributed, to ``factor`` times the default
+    parallelism; a wide scan is returned unchanged, so large inputs pay no
+    extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores * factor)
+    return df
