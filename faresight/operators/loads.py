@@ -168,8 +168,18 @@ def create_if_absent(spark: SparkSession, path: str, schema: StructType, partiti
     writer.parquet(path)
 
 
+def clustered_for_write(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Rows grouped by the partition columns before a partitioned write, so
+    each task writes a few partitions instead of every task writing a file
+    into every partition.  The ``rebalance`` hint lets adaptive execution
+    split a busy partition value over several tasks and merge small ones."""
+    return df.hint("rebalance", *partition_by)
+
+
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Full refresh: the table becomes the query's rows."""
+    if partition_by:
+        df = clustered_for_write(df, partition_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -177,6 +187,8 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
 
 
 def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    if partition_by:
+        df = clustered_for_write(df, partition_by)
     writer = df.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -196,7 +208,7 @@ def overwrite_partitions(spark: SparkSession, df: DataFrame, path: str, partitio
     stage = scratch_path(spark, "stage")
     df.write.mode("overwrite").parquet(stage)
     staged = spark.read.parquet(stage)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (clustered_for_write(staged, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
     data_cols = [f for f in staged.schema.fields if f.name not in partition_by]
     for part in emptied or []:
@@ -225,7 +237,8 @@ def replace_partitions_by_key(spark: SparkSession, batch: DataFrame, path: str,
     """Delete-insert on a partition key: every partition the batch touches
     holds exactly the batch's rows afterwards; no other partition is
     rewritten."""
-    batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(key).parquet(path)
+    (clustered_for_write(batch, [key]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(key).parquet(path))
 
 
 def append_with_new_columns(spark: SparkSession, batch: DataFrame, path: str) -> DataFrame:

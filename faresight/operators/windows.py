@@ -54,13 +54,13 @@ def rank_within_groups(df: DataFrame, group: list[str], value: str, descending:
     ws = Window.partitionBy(*keys).orderBy("_salt")
     cells = cells.withColumn("_in_value", F.coalesce(F.sum("_n").over(ws.rowsBetween(Window.unboundedPreceding, -1)),
                                                      F.lit(0)))
-    cells = cells.join(values, on=[cells[k].eqNullSafe(values[k]) for k in keys], how="inner").select(
-        *[cells[k] for k in keys], cells["_salt"], cells["_in_value"], values["_larger"], values["dense_rnk"])
+    values = values.select(*[F.col(k).alias(f"_v_{k}") for k in keys], "_larger", "dense_rnk")
+    cells = cells.join(values, on=[F.col(k).eqNullSafe(F.col(f"_v_{k}")) for k in keys], how="inner")
     cells = cells.select(*[F.col(k).alias(f"_c_{k}") for k in keys], F.col("_salt").alias("_c_salt"),
                          "_in_value", "_larger", "dense_rnk")
     cond = [base[k].eqNullSafe(cells[f"_c_{k}"]) for k in keys] + [base["_salt"] == cells["_c_salt"]]
     joined = base.join(cells, cond, "inner")
-    rest = [c for c in df.columns if c not in keys]
+    rest = [c for c in df.columns if c not in keys] or ["_salt"]
     wc = Window.partitionBy(*keys, "_salt").orderBy(*rest)
     out = (joined
            .withColumn("row_num", (F.col("_larger") + F.col("_in_value") + F.row_number().over(wc)).cast("int"))
@@ -92,8 +92,9 @@ def lag_lead_global(df: DataFrame, order_by: list[str], value: str, prev_name: s
     """Previous and next ``value`` in one global order, null at the ends.
 
     Nulls sort last.  The rows are range-partitioned on the order (plus a
-    salt, so a run of equal keys can split) and materialised once with their partition id, so
-    every later use sees the same buckets.  Neighbours are taken inside each
+    salt, so a run of equal keys can split) and checkpointed once with their
+    partition id, so every later use, and every retry, sees the same
+    buckets.  Neighbours are taken inside each
     bucket; the rows at bucket edges take them from the last row of the
     previous non-empty bucket and the first row of the next one, found on a
     table with one row per bucket.

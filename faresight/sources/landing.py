@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from faresight.operators.loads import clustered_for_write
+
 
 def land_new_files(spark: SparkSession, src: str, schema: StructType, dst: str, log_path: str, checkpoint: str,
                    file_col: str = "source_file", run_id: int | None = None) -> int:
@@ -24,7 +26,7 @@ def land_new_files(spark: SparkSession, src: str, schema: StructType, dst: str,
         run_id = (last or 0) + 1
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("append").partitionBy(file_col).parquet(dst)
+        clustered_for_write(batch, [file_col]).write.mode("append").partitionBy(file_col).parquet(dst)
         counts = batch.groupBy(F.col(file_col).alias("file_name")).agg(F.count(F.lit(1)).alias("row_count"))
         counts.withColumns({"run_id": F.lit(run_id), "batch_id": F.lit(batch_id).cast("bigint")}).write.mode(
             "append").parquet(log_path)

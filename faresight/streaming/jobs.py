@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from faresight.operators.joins import bounded_broadcast
+from faresight.operators.loads import clustered_for_write
 from faresight.session import scratch_path
 from faresight.streaming.messages import classify_messages, window_start
 
@@ -78,7 +79,9 @@ def _prior_max(spark: SparkSession, paths: StreamPaths, batch_id: int):
 
 
 def _overwrite(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+    """Replace exactly the partitions ``df`` covers."""
+    (clustered_for_write(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_by).parquet(path))
 
 
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, paths: StreamPaths, sinks: list,
