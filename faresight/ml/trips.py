@@ -88,7 +88,7 @@ def duration_rows(fact: DataFrame, max_minutes: int = 180) -> DataFrame:
     return rows.withColumn("split", split_flag(["trip_id"]))
 
 
-def duration_boosted_trees_job(spark: SparkSession, data_dir: str, max_iter: int = 20) -> DataFrame:
+def duration_boosted_trees_job(spark: SparkSession, data_dir: str, max_iter: int = 15) -> DataFrame:
     """Gradient-boosted trees for trip minutes; RMSE of the model and of the
     training mean on both splits."""
     rows = duration_rows(trip_fact_from_tables(spark, data_dir))

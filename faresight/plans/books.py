@@ -41,8 +41,8 @@ def book_records(pages: DataFrame) -> DataFrame:
                         record_id(F.col("search_query"), F.col("doc.key")).alias("_id"))
 
 
-def normalize_books(pages: DataFrame, load_id: str) -> dict[str, DataFrame]:
-    tables = normalize_nested(book_records(pages), "books", "doc", ["search_query"], "_id", load_id)
+def normalize_books(records: DataFrame, load_id: str) -> dict[str, DataFrame]:
+    tables = normalize_nested(records, "books", "doc", ["search_query"], "_id", load_id)
     return {name: tables[name] for name in BOOK_TABLES if name in tables}
 
 
@@ -51,7 +51,10 @@ def ingest_book_search(spark: SparkSession, pages: DataFrame, root: str, load_id
     """Write (replace) the parent and child tables under ``root`` and append
     the load record; return the written tables and the record."""
     load_id = load_id or uuid.uuid4().hex
-    tables = normalize_books(pages, load_id)
+    # the kept records feed every table: select them once
+    staged = f"{root}/_records"
+    book_records(pages).write.mode("overwrite").parquet(staged)
+    tables = normalize_books(spark.read.parquet(staged), load_id)
     written = {}
     for name, df in tables.items():
         path = f"{root}/{name}"
@@ -74,15 +77,16 @@ def parent_summary(records: DataFrame) -> DataFrame:
                           length("author_name").alias("n_author_names"), length("language").alias("n_languages"))
 
 
-def _ingest(spark: SparkSession, data_dir: str):
-    return ingest_book_search(spark, read_table(spark, data_dir, "book_pages"), scratch_path(spark, "books"))
+def _ingest(spark: SparkSession, data_dir: str, root: str | None = None):
+    return ingest_book_search(spark, read_table(spark, data_dir, "book_pages"), root or scratch_path(spark, "books"))
 
 
 def ingest_book_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the tables; return the kept parent records with their list
     sizes."""
-    _ingest(spark, data_dir)
-    return parent_summary(book_records(read_table(spark, data_dir, "book_pages")))
+    root = scratch_path(spark, "books")
+    _ingest(spark, data_dir, root)
+    return parent_summary(spark.read.parquet(f"{root}/_records"))
 
 
 def book_child_authors_job(spark: SparkSession, data_dir: str) -> DataFrame:
