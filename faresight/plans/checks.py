@@ -71,10 +71,9 @@ def trip_fact_contract_check_job(spark: SparkSession, data_dir: str) -> DataFram
     the load before anything is written.  Reads only the plan's schema."""
     fact = trip_fact_from_tables(spark, data_dir)
     report = compare_schema(fact, TRIP_FACT_CONTRACT)
-    declared = [(n, t) for n, t in TRIP_FACT_CONTRACT]
-    found = [(f.name, f.dataType.simpleString()) for f in fact.schema.fields]
-    if [n for n, _ in declared] != [n for n, _ in found]:
-        raise DataQualityError("trip fact columns differ from the contract")
+    bad = [r["column_name"] for r in report.collect() if not r["ok"]]
+    if bad:
+        raise DataQualityError(f"trip fact differs from its contract in: {', '.join(bad)}")
     return report
 
 

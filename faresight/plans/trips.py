@@ -114,19 +114,20 @@ def enrich_payment(trips: DataFrame, payments: DataFrame, null_key: int = 0, def
                           F.coalesce(F.col("payment_type_description"), F.lit(default)))
 
 
-def build_clean_trips(green_raw: DataFrame, yellow_raw: DataFrame, payments: DataFrame) -> DataFrame:
-    """Staged, unioned, keyed, payment-named and deduplicated trips.
-
-    One row per (vendor, pickup time, pickup location, service): the earliest
-    dropoff, remaining ties broken by the other columns so the survivor is
-    deterministic.
-    """
-    unioned = union_services(stage_green(green_raw), stage_yellow(yellow_raw))
+def dedup_trips(unioned: DataFrame) -> DataFrame:
+    """One row per (vendor, pickup time, pickup location, service): the
+    earliest dropoff, remaining ties broken by the other columns so the
+    survivor is deterministic; keyed by ``trip_id``."""
     rest = [c for c in unioned.columns if c not in DEDUP_KEY and c != "dropoff_datetime"]
     deduped = dedup_first(unioned, DEDUP_KEY, [F.col("dropoff_datetime").asc_nulls_last()]
                           + [F.col(c).asc_nulls_last() for c in rest])
-    keyed = deduped.withColumn("trip_id", surrogate_key(*DEDUP_KEY))
-    return enrich_payment(keyed, payments)
+    return deduped.withColumn("trip_id", surrogate_key(*DEDUP_KEY))
+
+
+def build_clean_trips(green_raw: DataFrame, yellow_raw: DataFrame, payments: DataFrame) -> DataFrame:
+    """Staged, unioned, keyed, payment-named and deduplicated trips."""
+    unioned = union_services(stage_green(green_raw), stage_yellow(yellow_raw))
+    return enrich_payment(dedup_trips(unioned), payments)
 
 
 def enrich_zones(trips: DataFrame, zones: DataFrame, how: str = "left") -> DataFrame:
@@ -212,9 +213,15 @@ def stage_fhv_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_trip_fact_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build, write and check the trip fact; return the written table."""
+    """Stage both feeds as views, build the fact from them, write it and
+    check it; return the written table."""
+    from faresight.operators.loads import define_view
+
     zones = read_table(spark, data_dir, "taxi_zones")
-    return write_trip_fact(spark, trip_fact_from_tables(spark, data_dir), zones)
+    green = define_view(spark, stage_green(read_table(spark, data_dir, "green_trips")), "stg_green_trips")
+    yellow = define_view(spark, stage_yellow(read_table(spark, data_dir, "yellow_trips")), "stg_yellow_trips")
+    clean = enrich_payment(dedup_trips(union_services(green, yellow)), read_table(spark, data_dir, "payment_types"))
+    return write_trip_fact(spark, build_trip_fact(clean, zones), zones)
 
 
 def dim_zones_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -230,4 +237,13 @@ def dim_zones_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_vendors_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dim_vendors(trip_fact_from_tables(spark, data_dir))
+    """The vendor dimension, written and checked (vendor_id unique, not
+    null)."""
+    from faresight.operators.quality import check_not_null, check_unique
+
+    path = scratch_path(spark, "dim_vendors")
+    dim_vendors(trip_fact_from_tables(spark, data_dir)).write.mode("overwrite").parquet(path)
+    written = spark.read.parquet(path)
+    if check_not_null(written, "vendor_id").limit(1).count() or check_unique(written, "vendor_id").limit(1).count():
+        raise RuntimeError("dim_vendors: vendor_id is null or repeated")
+    return written

@@ -244,9 +244,16 @@ def tumbling_pickup_sink():
     return windowed_sink("tumbling_pickup", 5, ["PULocationID"], {"num_trips": F.count(F.lit(1))})
 
 
+def quarantine_sink():
+    """Invalid messages (msg_id and payload) set aside per batch."""
+    return partitioned_append_sink("quarantine", lambda s, df: df.select("msg_id", "payload"), ~F.col("valid"))
+
+
 def stream_tumbling_pickup(spark: SparkSession, topic_path: str, root: str, **kw) -> DataFrame:
+    """Trips per 5-minute window and pickup location, kept per key in a
+    result table; malformed messages go to a quarantine table."""
     paths = StreamPaths(root)
-    run_message_stream(spark, topic_path, paths, [tumbling_pickup_sink()], **kw)
+    run_message_stream(spark, topic_path, paths, [tumbling_pickup_sink(), quarantine_sink()], **kw)
     return read_result(spark, paths.table("tumbling_pickup"),
                        "window_start timestamp_ntz, PULocationID int, num_trips bigint").select(
         "window_start", "PULocationID", "num_trips")
@@ -350,7 +357,7 @@ def stream_trip_archive(spark: SparkSession, topic_path: str, root: str, **kw) -
     """Every valid message (late and republished included) appended to a
     typed archive; invalid ones to a quarantine with msg_id and payload."""
     archive = partitioned_append_sink("archive", _archive_rows, F.col("valid"))
-    quarantine = partitioned_append_sink("quarantine", lambda s, df: df.select("msg_id", "payload"), ~F.col("valid"))
+    quarantine = quarantine_sink()
     paths = StreamPaths(root)
     run_message_stream(spark, topic_path, paths, [archive, quarantine], **kw)
     return read_result(spark, paths.table("archive"), ", ".join(
