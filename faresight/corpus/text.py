@@ -186,21 +186,31 @@ CLEAN_STEPS = [("remove_emoji", remove_emoji), ("expand_escapes", expand_escapes
                ("trim_lines", trim_lines), ("upper_ascii", upper_ascii)]
 
 
-def clean_corpus(docs: DataFrame, id_col: str = "text_id", by: str = "source", body: str = "body",
-                 steps=CLEAN_STEPS) -> tuple[DataFrame, DataFrame]:
-    """Cleaned texts (``cleaned``, ``changed``) and, per group and step, the
-    number of texts that step changed.  All steps are chained expressions
-    evaluated in one scan."""
+def clean_corpus_flags(docs: DataFrame, id_col: str = "text_id", by: str = "source", body: str = "body",
+                       steps=CLEAN_STEPS) -> DataFrame:
+    """Cleaned texts with ``changed`` and a changed flag per step (``f1``,
+    ``f2``, ...).  All steps are chained expressions evaluated in one scan."""
     stages = docs.where(F.col(body).isNotNull()).select(id_col, by, F.col(body).alias("s0"))
     for i, (_, fn) in enumerate(steps, start=1):
         stages = stages.withColumn(f"s{i}", fn(F.col(f"s{i - 1}")))
     last = f"s{len(steps)}"
-    cleaned = stages.select(id_col, by, F.col(last).alias("cleaned"), (F.col(last) != F.col("s0")).alias("changed"))
-    per_step = stages.groupBy(by).agg(*[F.count_if(F.col(f"s{i}") != F.col(f"s{i - 1}")).alias(f"k{i}")
-                                        for i in range(1, len(steps) + 1)])
+    return stages.select(id_col, by, F.col(last).alias("cleaned"), (F.col(last) != F.col("s0")).alias("changed"),
+                         *[(F.col(f"s{i}") != F.col(f"s{i - 1}")).alias(f"f{i}") for i in range(1, len(steps) + 1)])
+
+
+def step_changes(flagged: DataFrame, by: str = "source", steps=CLEAN_STEPS) -> DataFrame:
+    """Per group and step, the number of texts that step changed."""
+    per_step = flagged.groupBy(by).agg(*[F.count_if(F.col(f"f{i}")).alias(f"k{i}") for i in range(1, len(steps) + 1)])
     stack = ", ".join(f"'{name}', k{i}" for i, (name, _) in enumerate(steps, start=1))
-    changes = per_step.selectExpr(by, f"stack({len(steps)}, {stack}) as (step, documents_changed)")
-    return cleaned, changes
+    return per_step.selectExpr(by, f"stack({len(steps)}, {stack}) as (step, documents_changed)")
+
+
+def clean_corpus(docs: DataFrame, id_col: str = "text_id", by: str = "source", body: str = "body",
+                 steps=CLEAN_STEPS) -> tuple[DataFrame, DataFrame]:
+    """Cleaned texts (``cleaned``, ``changed``) and, per group and step, the
+    number of texts that step changed."""
+    flagged = clean_corpus_flags(docs, id_col, by, body, steps)
+    return flagged.select(id_col, by, "cleaned", "changed"), step_changes(flagged, by, steps)
 
 
 def fold_pattern(width: int) -> str:
@@ -266,10 +276,13 @@ def long_line_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_corpus_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned texts; the per-step change counts are written as a side table."""
-    cleaned, changes = clean_corpus(_texts(spark, data_dir))
-    changes.write.mode("overwrite").parquet(scratch_path(spark, "clean_corpus_steps"))
-    return cleaned
+    """Cleaned texts, written once; the per-step change counts are written
+    as a side table from the same pass."""
+    stage = scratch_path(spark, "clean_corpus")
+    clean_corpus_flags(_texts(spark, data_dir)).write.mode("overwrite").parquet(stage)
+    flagged = spark.read.parquet(stage)
+    step_changes(flagged).write.mode("overwrite").parquet(scratch_path(spark, "clean_corpus_steps"))
+    return flagged.select("text_id", "source", "cleaned", "changed")
 
 
 def chunk_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,7 +88,7 @@ def retrieve_similar(docs: DataFrame, queries: DataFrame, k: int = 5, stop_share
     scored = (q.join(weights, "sh").join(d, "sh").groupBy("item_id", "doc_id")
               .agg(F.sum("w").alias("score")))
     w = Window.partitionBy("item_id").orderBy(F.col("score").desc(), F.col("doc_id").asc())
-    top = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    top = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).persist()
     # queries with fewer than k scored documents: fill with the smallest
     # other doc ids (at most k per query are needed, so k smallest + k suffice)
     fill_ids = [r[0] for r in docs.select("doc_id").orderBy("doc_id").limit(2 * k).collect()]
