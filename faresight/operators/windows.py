@@ -115,11 +115,14 @@ def lag_lead_global(df: DataFrame, order_by: list[str], value: str, prev_name: s
              .withColumn(next_name, F.lead(value).over(w))
              .withColumn("_first", F.row_number().over(w) == 1)
              .withColumn("_last", F.lead(F.lit(1)).over(w).isNull()))
-    # One row per bucket: the value of its first and of its last row (a
-    # struct keeps a null value apart from "no such row").
-    edges = (inner.where(F.col("_first") | F.col("_last")).groupBy("_bucket")
-             .agg(F.max(F.when(F.col("_first"), F.struct(F.col(value).alias("v")))).alias("_lo"),
-                  F.max(F.when(F.col("_last"), F.struct(F.col(value).alias("v")))).alias("_hi")))
+    # One row per bucket: the value of its first and of its last row, taken
+    # by an aggregate over the checkpointed rows (no second sort).  The key
+    # puts each null after the values, as the order does; a struct keeps a
+    # null value apart from "no such row".
+    key = F.struct(*[x for c in order_by for x in (F.col(c).isNull(), F.col(c))], F.col("_salt"))
+    edges = bucketed.groupBy("_bucket").agg(
+        F.min_by(F.struct(F.col(value).alias("v")), key).alias("_lo"),
+        F.max_by(F.struct(F.col(value).alias("v")), key).alias("_hi"))
     wb = Window.orderBy("_bucket")
     edges = (edges.withColumn("_prev_edge", F.lag(F.col("_hi.v")).over(wb))
              .withColumn("_next_edge", F.lead(F.col("_lo.v")).over(wb))
