@@ -122,3 +122,20 @@ def test_partitioned_clustered_table_prunes(spark, sf001):
         ranged.explain("formatted")
     plan = buf.getvalue()
     assert "PartitionFilters: [isnotnull(pickup_date" in plan and "2024-03-01" in plan
+
+
+def test_empty_interval_batch_empties_the_window(spark, sf0001):
+    from faresight.operators.quality import DataQualityError
+
+    g = spark.read.parquet(f"{sf0001}/green_trips.parquet")
+    y = spark.read.parquet(f"{sf0001}/yellow_trips.parquet")
+    p = spark.read.parquet(f"{sf0001}/payment_types.parquet")
+    stg, rep = scratch_path(spark, "s"), scratch_path(spark, "r")
+    load_jobs.run_interval(spark, g, y, p, "2024-02-01 00:00:00", "2024-04-01 00:00:00", stg, rep)
+    before_feb = spark.read.parquet(stg).where(F.month("pickup_datetime") == 2).count()
+    assert spark.read.parquet(stg).where(F.month("pickup_datetime") == 3).count() > 0
+    with pytest.raises(DataQualityError):
+        load_jobs.run_interval(spark, g.limit(0), y.limit(0), p, "2024-03-01 00:00:00", "2024-04-01 00:00:00", stg, rep)
+    staged = spark.read.parquet(stg)
+    assert staged.where(F.month("pickup_datetime") == 3).count() == 0
+    assert staged.where(F.month("pickup_datetime") == 2).count() == before_feb
