@@ -248,30 +248,37 @@ def _texts(spark: SparkSession, data_dir: str, cols=("text_id", "source", "body"
 
 
 def corpus_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, words and characters of every text of ``raw_texts``."""
     return corpus_counts(_texts(spark, data_dir, ("text_id", "body")))
 
 
 def character_class_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Code points per character class and source of ``raw_texts``."""
     return character_class_profile(_texts(spark, data_dir, ("source", "body")))
 
 
 def token_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per word of every text, with its 1-based position."""
     return token_table(_texts(spark, data_dir, ("text_id", "body")))
 
 
 def word_length_histogram_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words (runs of ASCII letters) per length 1 to 20 over the corpus."""
     return word_length_histogram(_texts(spark, data_dir, ("body",)))
 
 
 def character_histogram_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of each ASCII code point over the corpus, with a bar scaled to 15."""
     return character_histogram(_texts(spark, data_dir, ("body",)))
 
 
 def longest_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The longest line of each source, newline included in its length."""
     return longest_lines(_texts(spark, data_dir))
 
 
 def long_line_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line longer than 80 code points, newline included."""
     return long_line_report(_texts(spark, data_dir, ("text_id", "body")))
 
 
@@ -286,8 +293,10 @@ def clean_corpus_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chunk_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each line of every text folded into chunks of at most 80 code points."""
     return chunk_documents(_texts(spark, data_dir, ("text_id", "body")))
 
 
 def repeated_run_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of one repeated character (four or more) per text and their share."""
     return repeated_run_report(_texts(spark, data_dir, ("text_id", "body")))

@@ -50,6 +50,7 @@ def index_pages(pages: DataFrame, width: int = 400, num_features: int = 512) ->
 
 
 def index_pages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw web pages as text chunks with TF-IDF vectors (a vector table)."""
     return index_pages(spread(read_table(spark, data_dir, "pages")))
 
 
@@ -105,5 +106,6 @@ def retrieve_similar(docs: DataFrame, queries: DataFrame, k: int = 5, stop_share
 
 
 def retrieve_benchmark_passages_job(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The five documents most like each benchmark text."""
     return retrieve_similar(spread(read_table(spark, data_dir, "documents", ["doc_id", "text"])),
                             read_table(spark, data_dir, "benchmark"), k)

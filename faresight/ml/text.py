@@ -48,6 +48,7 @@ def classify_documents(docs: DataFrame, labels: DataFrame, label: str = "quality
 
 
 def classify_document_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality probability and prediction for every document, from a classifier trained on the labelled ones."""
     scores, _ = classify_documents(spread(read_table(spark, data_dir, "documents", ["doc_id", "text"])),
                                    read_table(spark, data_dir, "labels"))
     return scores
@@ -109,6 +110,7 @@ def cluster_vectors(df: DataFrame, k: int = 8, id_col: str = "vec_id", vec_col:
 
 
 def cluster_embeddings_job(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
+    """A k-means cluster (k = 8) for every embedding vector."""
     from faresight.session import checkpoint_root
 
     checkpoint_root(spark)

@@ -56,6 +56,7 @@ def train_tip_model(spark: SparkSession, yellow: DataFrame, path: str) -> DataFr
 
 
 def train_tip_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the linear tip model on yellow trips, store it, report its metrics per split."""
     return train_tip_model(spark, read_table(spark, data_dir, "yellow_trips"), model_path(spark, "tip", data_dir))
 
 
@@ -141,6 +142,7 @@ def forecast_daily(history: DataFrame, horizon: int = 14, window: int = 28, z: f
 
 
 def forecast_daily_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily yellow trips forecast for the two weeks after 2024, with 90% bounds."""
     history = daily_counts(read_table(spark, data_dir, "yellow_trips", ["tpep_pickup_datetime"]),
                            "2024-01-01", "2024-12-31")
     return forecast_daily(history.where(F.col("day") <= F.lit("2024-12-31").cast("date")))

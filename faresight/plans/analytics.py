@@ -54,6 +54,7 @@ def distance_bands(df: DataFrame, col: str, bands=DISTANCE_BANDS) -> DataFrame:
 
 def trip_distance_bands_job(spark: SparkSession, data_dir: str, start: str = "2024-11-01",
                             end: str = "2024-12-01") -> DataFrame:
+    """Yellow trips of one month counted in five distance bands."""
     y = _yellow(spark, data_dir, ["tpep_pickup_datetime", "tpep_dropoff_datetime", "trip_distance"])
     month = y.where(half_open("tpep_pickup_datetime", _ts(start), _ts(end))
                     & (F.col("tpep_dropoff_datetime") < _ts(end)))
@@ -68,6 +69,7 @@ def trip_amount_ranks_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def second_highest_fare_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yellow trips whose fare ranks exactly second within their pickup location."""
     y = _yellow(spark, data_dir, ["PULocationID", "tpep_pickup_datetime", "fare_amount"])
     return rows_at_rank(y, ["PULocationID"], "fare_amount", 2)
 
@@ -106,6 +108,7 @@ def payment_type_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def longest_trip_day_job(spark: SparkSession, data_dir: str, cap: float = 100) -> DataFrame:
+    """Pickup date and distance of the longest green trip below a distance cap."""
     g = read_table(spark, data_dir, "green_trips", ["lpep_pickup_datetime", "trip_distance"])
     best = (g.where(F.col("trip_distance") < cap)
             .orderBy(F.col("trip_distance").desc(), F.col("lpep_pickup_datetime").asc()).limit(1))
@@ -114,6 +117,7 @@ def longest_trip_day_job(spark: SparkSession, data_dir: str, cap: float = 100) -
 
 def largest_tip_dropoff_zone_job(spark: SparkSession, data_dir: str, pickup_location: int = 132,
                                  start: str = "2024-10-01", end: str = "2024-11-01") -> DataFrame:
+    """Dropoff zone of the largest tip from one pickup location in a period."""
     y = _yellow(spark, data_dir, ["PULocationID", "DOLocationID", "tpep_pickup_datetime", "tip_amount"])
     best = (y.where((F.col("PULocationID") == pickup_location) & half_open("tpep_pickup_datetime", _ts(start), _ts(end)))
             .orderBy(F.col("tip_amount").desc_nulls_last(), F.col("DOLocationID").asc()).limit(1))
@@ -145,6 +149,7 @@ def trips_per_service_month_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def longest_trip_hours_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The longest yellow trip in hours, one decimal place."""
     y = _yellow(spark, data_dir, ["tpep_pickup_datetime", "tpep_dropoff_datetime"])
     secs = duration_seconds("tpep_pickup_datetime", "tpep_dropoff_datetime")
     return y.agg(F.round(F.max(secs).cast("decimal(20,0)") / 3600, 1).cast("double").alias("longest_hours"))
@@ -161,6 +166,7 @@ def least_frequent_pickup_zones_job(spark: SparkSession, data_dir: str, k: int =
 
 
 def trips_with_known_zones_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yellow trips whose pickup and dropoff zones both exist, with zone names."""
     y = _yellow(spark, data_dir, ["tpep_pickup_datetime", "PULocationID", "DOLocationID", "total_amount"])
     zones = read_table(spark, data_dir, "taxi_zones", ["LocationID", "Zone"])
     out = lookup_left(y, zones, "PULocationID", "LocationID", {"Zone": "pickup_zone"}, how="inner")
@@ -212,6 +218,7 @@ def union_trip_feeds(green: DataFrame, yellow: DataFrame, fhv: DataFrame) -> Dat
 
 
 def union_trip_feeds_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All three raw feeds as one table tagged by service (the listed columns)."""
     out = union_trip_feeds(read_table(spark, data_dir, "green_trips"), read_table(spark, data_dir, "yellow_trips"),
                            read_table(spark, data_dir, "fhv_trips"))
     return out.select(*UNION_COLUMNS)

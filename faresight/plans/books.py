@@ -90,6 +90,7 @@ def ingest_book_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def book_child_authors_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The author-name child table of the kept book records, with their keys."""
     tables, _ = _ingest(spark, data_dir)
     books = tables["books"].select("_id", "search_query", "key")
     authors = tables["books__author_name"]
@@ -98,6 +99,7 @@ def book_child_authors_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def book_load_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The load record of one book-search ingestion: rows per written table."""
     _, audit = _ingest(spark, data_dir)
     return audit.select("table_name", "row_count", "load_id")
 
@@ -127,5 +129,6 @@ def book_search_profile(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def book_search_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top authors and languages, books per year and a summary of the loaded tables."""
     tables, _ = _ingest(spark, data_dir)
     return book_search_profile(tables)

@@ -38,6 +38,7 @@ def orphan_locations(trips: DataFrame, zones: DataFrame, cols: list[str]) -> Dat
 
 
 def orphan_location_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yellow location ids without a zone, per column, with their rows."""
     trips = read_table(spark, data_dir, "yellow_trips", ["PULocationID", "DOLocationID"])
     return orphan_locations(trips, read_table(spark, data_dir, "taxi_zones"), ["PULocationID", "DOLocationID"])
 
@@ -59,6 +60,7 @@ TRIP_FEEDS = [("yellow_trips", "tpep_pickup_datetime"), ("green_trips", "lpep_pi
 
 def trips_freshness_check_job(spark: SparkSession, data_dir: str, now: str = "2025-01-02 00:00:00",
                               warn_hours: float = 24, error_hours: float = 48) -> DataFrame:
+    """Age of the newest pickup of each feed against a fixed clock, graded."""
     parts = []
     for table, ts in TRIP_FEEDS:
         fresh = check_freshness(read_table(spark, data_dir, table, [ts]), ts, now, warn_hours, error_hours)
@@ -98,6 +100,7 @@ def rule_violations(df: DataFrame, rules: list[tuple[str, object]]) -> DataFrame
 
 
 def trip_rule_violations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yellow rows breaking each business rule."""
     cols = ["fare_amount", "payment_type", "passenger_count", "store_and_fwd_flag", "tpep_dropoff_datetime",
             "tpep_pickup_datetime"]
     return rule_violations(read_table(spark, data_dir, "yellow_trips", cols), trip_rules())
@@ -135,5 +138,6 @@ def load_lookup_seeds(spark: SparkSession, payments: DataFrame, zones: DataFrame
 
 
 def load_lookup_seeds_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load both lookups with checked keys; return the payment lookup."""
     return load_lookup_seeds(spark, read_table(spark, data_dir, "payment_types"), read_table(spark, data_dir, "taxi_zones"),
                              scratch_path(spark, "payment_lookup"), scratch_path(spark, "zone_lookup"))

@@ -108,6 +108,7 @@ def load_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_months_job(spark: SparkSession, data_dir: str, first_month: str = "2024-01",
                         last_month: str = "2024-06") -> DataFrame:
+    """Backfill the first half of 2024 of yellow files into the keyed, day-partitioned table."""
     raw = read_table(spark, data_dir, "yellow_trips")
     target = scratch_path(spark, "yellow_backfill")
     backfill(spark, raw, target, first_month, last_month)
@@ -194,6 +195,7 @@ def run_interval(spark: SparkSession, green: DataFrame, yellow: DataFrame, payme
 
 def run_interval_report_job(spark: SparkSession, data_dir: str, start: str = "2024-03-01 00:00:00",
                             end: str = "2024-04-01 00:00:00") -> DataFrame:
+    """Run March 2024 through interval staging and the daily report."""
     return run_interval(spark, read_table(spark, data_dir, "green_trips"), read_table(spark, data_dir, "yellow_trips"),
                         read_table(spark, data_dir, "payment_types"), start, end,
                         scratch_path(spark, "interval_staging"), scratch_path(spark, "interval_report"))
@@ -232,6 +234,7 @@ def read_time_range(spark: SparkSession, path: str, ts: str, start: str, end: st
 
 
 def partition_trips_by_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yellow trips written partitioned by pickup date and ordered by vendor."""
     path = scratch_path(spark, "yellow_by_day")
     write_partitioned_clustered(read_table(spark, data_dir, "yellow_trips"), path, "tpep_pickup_datetime",
                                 ["VendorID"])

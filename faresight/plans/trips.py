@@ -201,14 +201,17 @@ def dim_vendors(fact: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- jobs
 
 def stage_green_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged green trips."""
     return stage_green(read_table(spark, data_dir, "green_trips"))
 
 
 def stage_yellow_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged yellow trips."""
     return stage_yellow(read_table(spark, data_dir, "yellow_trips"))
 
 
 def stage_fhv_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged for-hire trips."""
     return stage_fhv(read_table(spark, data_dir, "fhv_trips"))
 
 
@@ -225,6 +228,7 @@ def build_trip_fact_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_zones_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zone dimension, written and key-checked."""
     from faresight.operators.quality import check_not_null, check_unique
 
     dim = dim_zones(read_table(spark, data_dir, "taxi_zones"))

@@ -70,6 +70,24 @@ def topic_stream(spark: SparkSession, topic_path: str, max_files_per_trigger: in
     return df
 
 
+def kafka_topic_stream(spark: SparkSession, servers: str, topic: str, starting: str = "earliest",
+                       starting_timestamp_ms: int | None = None) -> DataFrame:
+    """A Kafka topic as a stream of the same message columns: offset as
+    ``msg_id``, broker timestamp as ``published_at``, key and value as text.
+    Each consumer keeps its position in its own checkpoint; it starts at
+    the earliest or latest offset, or at a publication time.  Needs the
+    Kafka connector on the classpath."""
+    reader = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
+              .option("subscribe", topic))
+    if starting_timestamp_ms is not None:
+        reader = reader.option("startingTimestamp", str(starting_timestamp_ms))
+    else:
+        reader = reader.option("startingOffsets", starting)
+    raw = reader.load()
+    return raw.select(F.col("offset").alias("msg_id"), F.col("timestamp").cast("timestamp_ntz").alias("published_at"),
+                      F.col("key").cast("string").alias("msg_key"), F.col("value").cast("string").alias("payload"))
+
+
 def _prior_max(spark: SparkSession, paths: StreamPaths, batch_id: int):
     try:
         state = spark.read.parquet(paths.state)
@@ -282,6 +300,7 @@ def stream_session_pickup(spark: SparkSession, topic_path: str, root: str, **kw)
 
 
 def stream_session_pickup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions of activity per pickup location (5-minute gap) from the topic."""
     return stream_session_pickup(spark, _topic(data_dir), scratch_path(spark, "stream_sessions"))
 
 
@@ -294,6 +313,7 @@ def stream_hourly_tips(spark: SparkSession, topic_path: str, root: str, **kw) ->
 
 
 def stream_hourly_tips_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total tips per one-hour event-time window from the topic."""
     return stream_hourly_tips(spark, _topic(data_dir), scratch_path(spark, "stream_tips"))
 
 
@@ -309,6 +329,7 @@ def stream_tumbling_revenue(spark: SparkSession, topic_path: str, root: str, **k
 
 
 def stream_tumbling_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and revenue per hour and pickup location from the topic."""
     return stream_tumbling_revenue(spark, _topic(data_dir), scratch_path(spark, "stream_revenue"))
 
 
@@ -322,6 +343,7 @@ def stream_sliding_counts(spark: SparkSession, topic_path: str, root: str, **kw)
 
 
 def stream_sliding_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per one-hour window sliding every 15 minutes from the topic."""
     return stream_sliding_counts(spark, _topic(data_dir), scratch_path(spark, "stream_sliding"))
 
 
@@ -340,6 +362,7 @@ def stream_late_events(spark: SparkSession, topic_path: str, root: str, **kw) ->
 
 
 def stream_late_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On-time and late trips per 5-minute window under a 5-second delay."""
     return stream_late_events(spark, _topic(data_dir), scratch_path(spark, "stream_late"))
 
 
@@ -367,6 +390,7 @@ def stream_trip_archive(spark: SparkSession, topic_path: str, root: str, **kw) -
 
 
 def stream_trip_archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid message as a typed archive row; invalid ones quarantined."""
     return stream_trip_archive(spark, _topic(data_dir), scratch_path(spark, "stream_archive"))
 
 
@@ -385,6 +409,7 @@ def stream_running_counts(spark: SparkSession, topic_path: str, root: str, **kw)
 
 
 def stream_running_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running counts of all messages and of trips longer than 5."""
     return stream_running_counts(spark, _topic(data_dir), scratch_path(spark, "stream_counts"))
 
 
@@ -409,6 +434,7 @@ def stream_zone_enrich(spark: SparkSession, topic_path: str, zones: DataFrame, r
 
 
 def stream_zone_enrich_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each valid message with its pickup borough and zone."""
     from faresight.sources.tables import read_table
 
     return stream_zone_enrich(spark, _topic(data_dir), read_table(spark, data_dir, "taxi_zones"),

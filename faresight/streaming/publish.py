@@ -41,6 +41,7 @@ def publish_to_kafka(messages: DataFrame, servers: str, topic: str) -> None:
 
 
 def publish_trip_messages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish every green trip as a JSON message and read the topic back."""
     topic = scratch_path(spark, "trip_topic")
     publish_to_folder(trip_messages(read_table(spark, data_dir, "green_trips")), topic)
     return spark.read.text(topic).select(F.lit(None).cast("string").alias("key"), "value")
