@@ -218,10 +218,11 @@ def union_trip_feeds(green: DataFrame, yellow: DataFrame, fhv: DataFrame) -> Dat
 
 
 def union_trip_feeds_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All three raw feeds as one table tagged by service (the listed columns)."""
-    out = union_trip_feeds(read_table(spark, data_dir, "green_trips"), read_table(spark, data_dir, "yellow_trips"),
-                           read_table(spark, data_dir, "fhv_trips"))
-    return out.select(*UNION_COLUMNS)
+    """All three raw feeds as one table tagged by service: the common
+    columns first, then every other source column, null where a feed lacks
+    it."""
+    return union_trip_feeds(read_table(spark, data_dir, "green_trips"), read_table(spark, data_dir, "yellow_trips"),
+                            read_table(spark, data_dir, "fhv_trips"))
 
 
 def fhv_base_ids_job(spark: SparkSession, data_dir: str) -> DataFrame:
