@@ -109,19 +109,25 @@ def duration_boosted_trees_job(spark: SparkSession, data_dir: str, max_iter: int
 
 
 def daily_counts(yellow: DataFrame, start: str, end: str) -> DataFrame:
-    """Rows per pickup date in ``[start, end]``."""
+    """Rows per pickup date for every date in ``[start, end]``, 0 for a day
+    without trips (the counts are aggregated, then matched to the calendar
+    of the range)."""
     d = F.to_date("tpep_pickup_datetime")
-    return (yellow.where(d.between(F.lit(start).cast("date"), F.lit(end).cast("date")))
-            .groupBy(d.alias("day")).agg(F.count(F.lit(1)).alias("trips")))
+    counts = (yellow.where(d.between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+              .groupBy(d.alias("day")).agg(F.count(F.lit(1)).alias("trips")))
+    calendar = yellow.sparkSession.range(1).select(
+        F.explode(F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date"))).alias("day"))
+    return calendar.join(counts, "day", "left").select("day", F.coalesce("trips", F.lit(0)).alias("trips"))
 
 
-def forecast_daily(history: DataFrame, horizon: int = 14, window: int = 28, z: float = 1.645) -> DataFrame:
+def forecast_daily(history: DataFrame, horizon: int = 14, window: int = 28, z: float = 1.645,
+                   last_day: str | None = None) -> DataFrame:
     """Forecast = level of the last ``window`` days times a weekday factor
     (each weekday's mean over the last eight weeks, relative to their mean,
     kept within [0.5, 2]), with a normal interval from the spread of the
     last ``window`` days around their own fitted values.  Works on the daily
     table (one row per day)."""
-    last = history.agg(F.max("day")).first()[0]
+    last = history.agg(F.max("day")).first()[0] if last_day is None else F.lit(last_day).cast("date")
     recent = history.where(F.col("day") > F.date_sub(F.lit(last), window))
     level = recent.agg(F.avg("trips")).first()[0]
     eight = history.where(F.col("day") > F.date_sub(F.lit(last), 56))
@@ -131,7 +137,7 @@ def forecast_daily(history: DataFrame, horizon: int = 14, window: int = 28, z: f
     fitted = recent.join(wk, F.dayofweek("day") == F.col("dow"), "left").withColumn(
         "fit", level * F.coalesce(F.col("factor"), F.lit(1.0)))
     spread = fitted.agg(F.stddev_pop(F.col("trips") - F.col("fit"))).first()[0]
-    days = history.agg(F.max("day").alias("last")).select(
+    days = history.agg(F.lit(last).cast("date").alias("last")).select(
         F.explode(F.sequence(F.date_add("last", 1), F.date_add("last", horizon))).alias("forecast_date"))
     out = days.join(wk, F.dayofweek("forecast_date") == F.col("dow"), "left").withColumn(
         "forecast", F.greatest(level * F.coalesce(F.col("factor"), F.lit(1.0)), F.lit(0.0)))
@@ -145,4 +151,4 @@ def forecast_daily_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily yellow trips forecast for the two weeks after 2024, with 90% bounds."""
     history = daily_counts(read_table(spark, data_dir, "yellow_trips", ["tpep_pickup_datetime"]),
                            "2024-01-01", "2024-12-31")
-    return forecast_daily(history.where(F.col("day") <= F.lit("2024-12-31").cast("date")))
+    return forecast_daily(history, last_day="2024-12-31")
