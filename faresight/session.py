@@ -8,11 +8,10 @@ fresh folder of its own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: wall-clock timestamps are interpreted in UTC,
 # adaptive execution re-plans joins and partition counts at runtime and splits
@@ -73,11 +72,20 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A new, unique folder path below the shared root for one run of a job."""
-    root = checkpoint_root(spark).rstrip("/")
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    path = f"{root}/faresight/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(os.path.dirname(path), exist_ok=True)
-    return path
+    """A new, unique folder path below the shared root for one run of a job.
+
+    Only the path is made up here; Spark creates the folder when it writes.
+    """
+    return f"{checkpoint_root(spark).rstrip('/')}/faresight/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def keep(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` below the shared root and return the written table.
+
+    Cuts the lineage: readers of the result never recompute ``df``, also when
+    executors are lost, and values such as generated ids are fixed.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
