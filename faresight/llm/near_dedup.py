@@ -33,12 +33,12 @@ from pyspark.sql import functions as F
 
 from faresight.llm.components import components
 from faresight.llm.shingles import SPREAD, mix, shingle_sets
+from faresight.llm.tables import bounded, with_fields
 from faresight.session import keep
 from faresight.sources.tables import read_table
 
 BINS, BANDS, BAND_ROWS = 256, 32, 4
 BLOCK_ROWS = 2_000
-BROADCAST_ROWS = 1_000_000
 
 
 @lru_cache(maxsize=1)
@@ -144,17 +144,11 @@ def _look_alikes(percent: int, most: int | None):
     return run
 
 
-def _bounded(df: DataFrame) -> DataFrame:
-    """A kept table marked for broadcast if it has few enough rows of 16-byte
-    keys; larger ones are joined by whatever way Spark plans."""
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
-
-
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets are at least ``percent`` similar."""
     pairs = keep(pairs.distinct(), "pairs")
-    ends = sets.join(_bounded(pairs), F.col("node") == F.col("b")).select("a", "b", F.col("shingles").alias("own"))
-    centres = sets.join(_bounded(keep(pairs.select(F.col("a").alias("node")).distinct(), "centres")), "node", "left_semi")
+    ends = sets.join(bounded(pairs), F.col("node") == F.col("b")).select("a", "b", F.col("shingles").alias("own"))
+    centres = sets.join(bounded(keep(pairs.select(F.col("a").alias("node")).distinct(), "centres")), "node", "left_semi")
     both = F.size(F.array_intersect("own", "shingles"))
     return keep(ends.join(centres, F.col("a") == F.col("node"))
                 .where(100 * both >= percent * (F.size("own") + F.size("shingles") - both)).select("a", "b"), "links")
@@ -179,7 +173,7 @@ def _left_apart(shared: DataFrame, comps: DataFrame, signed: DataFrame, percent:
     blocks = members.unionByName(outsiders).select(
         F.xxhash64("bucket", "i", "j").alias("block"), "node", "comp", "outside")
     needed = keep(rows.select("node").distinct(), "bucket_nodes")
-    sketches = keep(sketches.join(_bounded(needed), "node", "left_semi").dropDuplicates(["node"]), "sketches")
+    sketches = keep(sketches.join(bounded(needed), "node", "left_semi").dropDuplicates(["node"]), "sketches")
     return (blocks.join(sketches, "node").repartition("block").sortWithinPartitions("block")
             .mapInArrow(_look_alikes(percent, most), "a binary, b binary"))
 
@@ -199,17 +193,16 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", words:
     table gives an empty result.
     """
     docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    kind = docs.schema["key"].dataType.simpleString()
-    signed = keep(docs.mapInArrow(_sign(words), f"key {kind}, n_shingles long, node binary, buckets array<long>, "
-                                  "sketch binary"), "signatures")
+    schema = with_fields(docs, ["key"], "n_shingles long, node binary, buckets array<long>, sketch binary")
+    signed = keep(docs.mapInArrow(_sign(words), schema), "signatures")
     nodes = keep(signed.where("node is not null").groupBy("node").agg(F.min("key").alias("first")), "nodes")
     rows = signed.select("node", F.explode("buckets").alias("bucket")).distinct()
     centres = keep(rows.groupBy("bucket").agg(F.min("node").alias("centre"), F.count("*").alias("size"))
                    .where("size > 1").drop("size"), "centres")
-    shared = keep(rows.join(_bounded(centres), "bucket"), "shared_buckets")
+    shared = keep(rows.join(bounded(centres), "bucket"), "shared_buckets")
 
     found = keep(shared.select("node").distinct().join(nodes, "node").select("first").distinct(), "candidates")
-    texts = docs.join(_bounded(found), F.col("key").eqNullSafe(F.col("first")), "left_semi").select("text")
+    texts = docs.join(bounded(found), F.col("key").eqNullSafe(F.col("first")), "left_semi").select("text")
     sets = keep(texts.mapInArrow(_full_sets(words), "node binary, shingles array<long>").dropDuplicates(["node"]), "sets")
 
     links = _confirmed(shared.where("node != centre").select(F.col("centre").alias("a"), F.col("node").alias("b")),
