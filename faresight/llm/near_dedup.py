@@ -38,6 +38,7 @@ from faresight.session import keep
 from faresight.sources.tables import read_table
 
 BINS, BANDS, BAND_ROWS = 256, 32, 4
+SKETCH_BINS = 1_024
 BLOCK_ROWS = 2_000
 
 
@@ -69,19 +70,16 @@ def _bucket_keys(values: np.ndarray) -> np.ndarray:
 def _sign(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nodes, sizes, keys, sketches = [], [], [], []
+            nodes, sizes, keys = [], [], []
             for shingles in shingle_sets(batch.column(1), width):
                 sizes.append(len(shingles))
                 if len(shingles):
-                    values = minima(shingles)
                     nodes.append(blake2b(shingles, digest_size=16).digest())
-                    keys.append(_bucket_keys(values))
-                    sketches.append((values & np.uint64(255)).astype(np.uint8).tobytes())
+                    keys.append(_bucket_keys(minima(shingles)))
                 else:
-                    nodes.append(None), keys.append(None), sketches.append(None)
+                    nodes.append(None), keys.append(None)
             yield pa.record_batch([batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.binary()),
-                                   pa.array(keys, pa.list_(pa.int64())), pa.array(sketches, pa.binary())],
-                                  names=["key", "n_shingles", "node", "buckets", "sketch"])
+                                   pa.array(keys, pa.list_(pa.int64()))], names=["key", "n_shingles", "node", "buckets"])
     return run
 
 
@@ -96,35 +94,51 @@ def _full_sets(width: int):
     return run
 
 
+def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One byte for each of many bins: 0 if it is empty, else taken from its minimum."""
+    edges = np.arange(SKETCH_BINS, dtype=np.uint64) << np.uint64(64 - SKETCH_BINS.bit_length() + 1)
+    for batch in batches:
+        sketches = []
+        for shingles in batch["shingles"]:
+            values = np.sort(shingles.values.to_numpy().view(np.uint64))
+            at = np.append(np.searchsorted(values, edges), len(values))
+            lowest = values[np.minimum(at[:-1], len(values) - 1)] % np.uint64(255) + np.uint64(1)
+            sketches.append(np.where(at[1:] > at[:-1], lowest, 0).astype(np.uint8).tobytes())
+        yield pa.record_batch([batch["node"], pa.array(sketches, pa.binary())], names=["node", "sketch"])
+
+
 def _alike(nodes: list, comps: np.ndarray, outside: np.ndarray, sketches: np.ndarray, least: float,
            most: int | None) -> Iterator[tuple]:
-    """Pairs of an outsider and a member of another component with at least
-    ``least`` equal bins, the ``most`` best ones of each outsider or all."""
+    """Pairs of an outsider and a member of another component that look at least
+    ``least`` similar: the ``most`` best ones of each outsider, or all."""
     outsiders, members = np.flatnonzero(outside), np.flatnonzero(~outside)
-    for start in range(0, len(outsiders), 32):
-        own = outsiders[start:start + 32]
-        same = (sketches[own][:, None, :] == sketches[members][None, :, :]).sum(axis=2)
-        same[comps[own][:, None] == comps[members][None, :]] = 0
+    filled = (sketches > 0).astype(np.float32)
+    for start in range(0, len(outsiders), 8):
+        own = outsiders[start:start + 8]
+        equal = (sketches[own][:, None, :] == sketches[members][None, :, :]).sum(axis=2)
+        either = filled[own].sum(axis=1)[:, None] + filled[members].sum(axis=1) - filled[own] @ filled[members].T
+        share = (equal - SKETCH_BINS + either) / either
+        share[comps[own][:, None] == comps[members][None, :]] = 0
         if most and len(members) > most:
-            same[same < np.partition(same, -most, axis=1)[:, [-most]]] = 0
-        for i, j in zip(*np.nonzero(same >= least)):
+            share[share < np.partition(share, -most, axis=1)[:, [-most]]] = 0
+        for i, j in zip(*np.nonzero(share >= least)):
             yield nodes[own[i]], nodes[members[j]]
 
 
 def _look_alikes(percent: int, most: int | None):
     """Compare the rows of each block (sorted by column ``block``); yields pairs.
 
-    Sketches of sets at the wanted similarity agree in less than ``least`` bins
+    Sketches of sets at the wanted similarity look less than ``least`` similar
     with a chance of about 1 in 30,000 (four standard deviations)."""
     share = percent / 100
-    least = BINS * (share - 4 * (share * (1 - share) / BINS) ** 0.5)
+    least = share - 4 * (share * (1 - share) / SKETCH_BINS) ** 0.5
 
     def compare(rows: pa.Table) -> pa.RecordBatch:
         blocks = rows["block"].to_numpy()
         starts = np.flatnonzero(np.append(True, blocks[1:] != blocks[:-1]))
         nodes, comps = rows["node"].to_pylist(), rows["comp"].to_numpy()
         outside = rows["outside"].to_numpy()
-        sketches = np.frombuffer(b"".join(rows["sketch"].to_pylist()), dtype=np.uint8).reshape(-1, BINS)
+        sketches = np.frombuffer(b"".join(rows["sketch"].to_pylist()), dtype=np.uint8).reshape(-1, SKETCH_BINS)
         found = {(min(pair), max(pair)) for a, b in zip(starts, np.append(starts[1:], len(blocks)))
                  for pair in _alike(nodes[a:b], comps[a:b], outside[a:b], sketches[a:b], least, most)}
         return pa.record_batch([pa.array([x[i] for x in found], pa.binary()) for i in (0, 1)], names=["a", "b"])
@@ -154,7 +168,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 .where(100 * both >= percent * (F.size("own") + F.size("shingles") - both)).select("a", "b"), "links")
 
 
-def _left_apart(shared: DataFrame, comps: DataFrame, signed: DataFrame, percent: int, most: int | None) -> DataFrame:
+def _left_apart(shared: DataFrame, comps: DataFrame, sets: DataFrame, percent: int, most: int | None) -> DataFrame:
     """Similar-looking pairs across the components of each bucket."""
     rows = keep(shared.join(comps, "node", "left").select(
         "bucket", "node", F.xxhash64(F.coalesce("component", "node")).alias("comp")), "bucket_rows")
@@ -163,7 +177,6 @@ def _left_apart(shared: DataFrame, comps: DataFrame, signed: DataFrame, percent:
     split = keep(parts.where("comps > 1").select(
         "bucket", F.col("main.comp").alias("main"), F.ceil(F.col("size") / BLOCK_ROWS).cast("int").alias("across"),
         F.ceil((F.col("size") - F.col("main.count")) / BLOCK_ROWS).cast("int").alias("down")), "split_buckets")
-    sketches = signed.where("node is not null").select("node", "sketch")
     rows = rows.join(split, "bucket")
     own = lambda parts: F.pmod(F.hash("node"), F.col(parts))
     every = lambda parts: F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
@@ -173,7 +186,7 @@ def _left_apart(shared: DataFrame, comps: DataFrame, signed: DataFrame, percent:
     blocks = members.unionByName(outsiders).select(
         F.xxhash64("bucket", "i", "j").alias("block"), "node", "comp", "outside")
     needed = keep(rows.select("node").distinct(), "bucket_nodes")
-    sketches = keep(sketches.join(bounded(needed), "node", "left_semi").dropDuplicates(["node"]), "sketches")
+    sketches = keep(sets.join(bounded(needed), "node", "left_semi").mapInArrow(_sketches, "node binary, sketch binary"), "sketches")
     return (blocks.join(sketches, "node").repartition("block").sortWithinPartitions("block")
             .mapInArrow(_look_alikes(percent, most), "a binary, b binary"))
 
@@ -193,7 +206,7 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", words:
     table gives an empty result.
     """
     docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    schema = with_fields(docs, ["key"], "n_shingles long, node binary, buckets array<long>, sketch binary")
+    schema = with_fields(docs, ["key"], "n_shingles long, node binary, buckets array<long>")
     signed = keep(docs.mapInArrow(_sign(words), schema), "signatures")
     nodes = keep(signed.where("node is not null").groupBy("node").agg(F.min("key").alias("first")), "nodes")
     rows = signed.select("node", F.explode("buckets").alias("bucket")).distinct()
@@ -208,7 +221,7 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", words:
     links = _confirmed(shared.where("node != centre").select(F.col("centre").alias("a"), F.col("node").alias("b")),
                        sets, percent)
     for most in (4, None):
-        apart = _left_apart(shared, components(links), signed, percent, most)
+        apart = _left_apart(shared, components(links), sets, percent, most)
         links = links.unionByName(_confirmed(apart, sets, percent))
     comps = nodes.join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
     comps = keep(comps, "components")
