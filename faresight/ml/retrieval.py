@@ -5,8 +5,7 @@ Retrieval scores documents against a query text by the IDF-weighted count of
 shared word shingles (five consecutive words, white space collapsed).  The
 score is computed through an inverted index: query shingles are joined to
 document shingles on their hash, so only pairs that share a shingle are ever
-formed.  Shingles held by more than a set share of documents are treated as
-stop phrases and carry no weight, like stop words.
+formed.  The more documents hold a shingle, the less it weighs.
 """
 
 from __future__ import annotations
@@ -73,8 +72,7 @@ def shingles(df: DataFrame, id_col: str, text_col: str, n: int = SHINGLE_WORDS,
     return out.distinct()
 
 
-def retrieve_similar(docs: DataFrame, queries: DataFrame, k: int = 5, stop_share: float = 0.05,
-                     stop_min_docs: int = 50) -> DataFrame:
+def retrieve_similar(docs: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """For each query (item_id, text): the ``k`` documents with the highest
     score, ties by doc id; queries with fewer scored documents are filled
     with the smallest remaining doc ids at score 0."""
@@ -84,8 +82,7 @@ def retrieve_similar(docs: DataFrame, queries: DataFrame, k: int = 5, stop_share
     d = shingles(docs, "doc_id", "text", keep=q_keys).persist()
     n_docs = docs.count()
     df_counts = d.groupBy("sh").agg(F.count(F.lit(1)).alias("df"))
-    limit = max(stop_min_docs, int(stop_share * n_docs))
-    weights = df_counts.where(F.col("df") <= limit).withColumn("w", F.log((n_docs + 1) / F.col("df")))
+    weights = df_counts.withColumn("w", F.log((n_docs + 1) / F.col("df")))
     scored = (q.join(weights, "sh").join(d, "sh").groupBy("item_id", "doc_id")
               .agg(F.sum("w").alias("score")))
     w = Window.partitionBy("item_id").orderBy(F.col("score").desc(), F.col("doc_id").asc())

@@ -66,17 +66,24 @@ def _assign(vectors: DataFrame, centers: list[list[float]], col: str = "vec") ->
     return vectors.withColumn("cluster", (F.array_position(d, F.array_min(d)) - 1).cast("int"))
 
 
-def _centers(assigned: DataFrame, k: int, col: str = "vec") -> list[list[float]]:
+def _centers(assigned: DataFrame, old: list[list[float]], col: str = "vec") -> list[list[float]]:
     """Mean vector per cluster (a partial-then-final aggregate per
-    dimension; at most k rows reach the driver)."""
+    dimension; at most k rows reach the driver).  A cluster that lost all its
+    vectors starts anew at one of those farthest from their centers."""
     dim = assigned.select(F.size(col)).first()[0]
     means = assigned.groupBy("cluster").agg(*[F.avg(F.col(col)[i]).alias(f"m{i}") for i in range(dim)]).collect()
     out = {r["cluster"]: [r[f"m{i}"] for i in range(dim)] for r in means}
+    empty = [c for c in range(len(old)) if c not in out]
+    if empty:
+        center = F.element_at(F.array(*[F.array(*map(F.lit, c)) for c in old]), F.col("cluster") + 1)
+        apart = F.aggregate(F.zip_with(col, center, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda s, x: s + x)
+        far = assigned.select(col, apart.alias("apart")).distinct().orderBy(F.desc("apart"), col).limit(len(empty)).collect()
+        out |= {c: list(r[0]) for c, r in zip(empty, far)}
     return [out[c] for c in sorted(out)]
 
 
 def cluster_vectors(df: DataFrame, k: int = 8, id_col: str = "vec_id", vec_col: str = "embedding",
-                    max_rounds: int = 100, seed: int = 11) -> DataFrame:
+                    max_rounds: int = 1_000, seed: int = 11) -> DataFrame:
     """k-means: MLlib's k-means|| start and iterations, then Lloyd rounds
     on exact means until no vector changes cluster, so every vector sits in
     the cluster of its nearest mean.  Rows whose vector is null, holds a
@@ -97,12 +104,14 @@ def cluster_vectors(df: DataFrame, k: int = 8, id_col: str = "vec_id", vec_col:
     centers = [list(map(float, c)) for c in model.clusterCenters()]
     assigned = _assign(vectors, centers)
     for _ in range(max_rounds):
-        centers = _centers(assigned, k)
+        centers = _centers(assigned, centers)
         moved = _assign(assigned.withColumnRenamed("cluster", "_old"), centers)
         changed = moved.where(F.col("cluster") != F.col("_old")).limit(1).count()
         assigned = moved.drop("_old").checkpoint()
         if not changed:
             break
+    else:
+        raise RuntimeError(f"vectors still change clusters after {max_rounds} rounds")
     placed = assigned.select(id_col, "cluster")
     vectors.unpersist()
     unplaced = rows.where(~complete).select(id_col, F.lit(None).cast("int").alias("cluster"))

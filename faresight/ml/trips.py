@@ -123,8 +123,7 @@ def daily_counts(yellow: DataFrame, start: str, end: str) -> DataFrame:
 def forecast_daily(history: DataFrame, horizon: int = 14, window: int = 28, z: float = 1.645,
                    last_day: str | None = None) -> DataFrame:
     """Forecast = level of the last ``window`` days times a weekday factor
-    (each weekday's mean over the last eight weeks, relative to their mean,
-    kept within [0.5, 2]), with a normal interval from the spread of the
+    (each weekday's mean over the last eight weeks, relative to their mean), with a normal interval from the spread of the
     last ``window`` days around their own fitted values.  Works on the daily
     table (one row per day)."""
     last = history.agg(F.max("day")).first()[0] if last_day is None else F.lit(last_day).cast("date")
@@ -132,8 +131,7 @@ def forecast_daily(history: DataFrame, horizon: int = 14, window: int = 28, z: f
     level = recent.agg(F.avg("trips")).first()[0]
     eight = history.where(F.col("day") > F.date_sub(F.lit(last), 56))
     wk = eight.groupBy(F.dayofweek("day").alias("dow")).agg(F.avg("trips").alias("m"))
-    wk = wk.withColumn("factor", F.least(F.greatest(F.col("m") / F.avg("m").over(Window.partitionBy()),
-                                                    F.lit(0.5)), F.lit(2.0)))
+    wk = wk.withColumn("factor", F.col("m") / F.avg("m").over(Window.partitionBy()))
     fitted = recent.join(wk, F.dayofweek("day") == F.col("dow"), "left").withColumn(
         "fit", level * F.coalesce(F.col("factor"), F.lit(1.0)))
     spread = fitted.agg(F.stddev_pop(F.col("trips") - F.col("fit"))).first()[0]

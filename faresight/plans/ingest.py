@@ -35,7 +35,7 @@ def shape_monthly_rows(df: DataFrame, service: str) -> DataFrame:
     """Drop the time prefix, parse ids and codes (whole numbers only, blanks
     trimmed), amounts as double, and tag each row with its file's name."""
     prefix = TIME_PREFIX[service]
-    extra = []
+    extra = [F.lit(None).cast("bigint").alias("trip_type"), F.lit(None).cast("double").alias("ehail_fee")]
     if "trip_type" in df.columns:
         extra = [whole_number_int("trip_type", "bigint").alias("trip_type"), F.col("ehail_fee").cast("double")]
     return df.select(

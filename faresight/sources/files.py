@@ -5,7 +5,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -115,8 +116,7 @@ def read_monthly_files(spark: SparkSession, root: str, services: dict[str, Struc
     ``shape(df, service)`` brings a service's rows to the common columns.
     Rows get ``taxi_type`` and ``extracted_at``; columns absent from a
     service are null there.  Missing files are skipped and returned in the
-    report list; files that exist but cannot be read are skipped by the
-    scan (``ignoreCorruptFiles``).
+    report list, and so are files whose footers cannot be read.
     """
     parts, skipped = [], []
     for service, schema in services.items():
@@ -124,13 +124,13 @@ def read_monthly_files(spark: SparkSession, root: str, services: dict[str, Struc
         for month in month_starts(start, end):
             path = f"{root.rstrip('/')}/{service}_tripdata_{month}.parquet"
             try:
-                spark.read.schema(schema).parquet(path)
+                spark.read.option("mergeSchema", True).parquet(path)  # reads every footer
                 paths.append(path)
-            except AnalysisException:
+            except (PySparkException, Py4JJavaError):
                 skipped.append(path)
         if not paths:
             continue
-        df = spark.read.schema(schema).option("ignoreCorruptFiles", True).parquet(*paths)
+        df = spark.read.schema(schema).parquet(*paths)
         parts.append(shape(df, service).withColumns({"taxi_type": F.lit(service),
                                                      "extracted_at": F.lit(extracted_at).cast("timestamp_ntz")}))
     if not parts:

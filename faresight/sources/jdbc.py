@@ -5,27 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def jdbc_column_types(df: DataFrame) -> str:
-    """Column types for the created table, from the frame's schema."""
-    mapping = {"string": "VARCHAR(255)", "int": "INTEGER", "bigint": "BIGINT", "double": "DOUBLE PRECISION",
-               "timestamp_ntz": "TIMESTAMP", "timestamp": "TIMESTAMP", "date": "DATE", "boolean": "BOOLEAN"}
-    parts = []
-    for name, dtype in df.dtypes:
-        if dtype.startswith("decimal"):
-            parts.append(f"{name} {dtype.upper()}")
-        elif dtype in mapping:
-            parts.append(f"{name} {mapping[dtype]}")
-    return ", ".join(parts)
-
-
 def write_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None, batch: int = 100_000,
                partitions: int | None = None) -> None:
     """Recreate ``table`` from the frame's schema and insert every row in
     batches of ``batch`` rows per round trip; each task writes its own
-    partition over its own connection."""
+    partition over its own connection.  Column types are those that Spark's
+    dialect for the database chooses, so text of any length fits."""
     out = df.repartition(partitions) if partitions else df
     (out.write.mode("overwrite").option("batchsize", batch).option("truncate", "false")
-     .option("createTableColumnTypes", jdbc_column_types(df)).jdbc(url, table, properties=properties or {}))
+     .jdbc(url, table, properties=properties or {}))
 
 
 def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None = None,

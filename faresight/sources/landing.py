@@ -17,7 +17,10 @@ def land_new_files(spark: SparkSession, src: str, schema: StructType, dst: str,
                    file_col: str = "source_file", run_id: int | None = None) -> int:
     """Land each new source file (a ``<file_col>=<name>`` folder of
     ``src``) into ``dst`` under the same name, and append one record per
-    landed file (name, rows, run) to ``log_path``.  Returns the run number."""
+    landed file (name, rows, run) to ``log_path``.  Returns the run number.
+
+    Both tables are partitioned by batch.  A batch that runs again after a
+    crash replaces its own partitions, so its rows are never there twice."""
     if run_id is None:
         try:
             last = spark.read.parquet(log_path).agg(F.max("run_id")).collect()[0][0]
@@ -26,10 +29,13 @@ def land_new_files(spark: SparkSession, src: str, schema: StructType, dst: str,
         run_id = (last or 0) + 1
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        clustered_for_write(batch, [file_col]).write.mode("append").partitionBy(file_col).parquet(dst)
+        def replace(rows: DataFrame, path: str, *parts: str) -> None:
+            (rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id", *parts).parquet(path))
+
+        replace(clustered_for_write(batch, [file_col]), dst, file_col)
         counts = batch.groupBy(F.col(file_col).alias("file_name")).agg(F.count(F.lit(1)).alias("row_count"))
-        counts.withColumns({"run_id": F.lit(run_id), "batch_id": F.lit(batch_id).cast("bigint")}).write.mode(
-            "append").parquet(log_path)
+        replace(counts.withColumn("run_id", F.lit(run_id)), log_path)
 
     stream = spark.readStream.schema(schema).parquet(src)
     query = (stream.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)

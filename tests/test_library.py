@@ -80,10 +80,14 @@ def test_paged_api_reads_until_first_empty_page(spark, tmp_path):
     # made-up API responses for the test
     for i in (1, 2, 4):
         (tmp_path / f"page_{i}.json").write_text(json.dumps([{"id": i * 10 + j} for j in range(3)]))
-    out = api.read_paged_api(spark, api.json_fetcher(str(tmp_path / "page_{}.json")), 5)
-    assert sorted(r["page_key"] for r in out.collect()) == [1, 2]
-    off = api.read_offset_api(spark, lambda k: json.dumps({"offset": k}), total=250, limit=100)
-    assert sorted(r["page_key"] for r in off.collect()) == [0, 100, 200]
+    for at_once in (1, 2, 5):  # reading goes on until a page is empty, however few are fetched at once
+        out = api.read_paged_api(spark, api.json_fetcher(str(tmp_path / "page_{}.json")), at_once)
+        assert sorted(r["page_key"] for r in out.collect()) == [1, 2]
+    records = api.read_records(out, "id int")
+    assert sorted(r["id"] for r in records.collect()) == [10, 11, 12, 20, 21, 22]
+    off = api.read_offset_api(spark, lambda k: json.dumps({"found": 250, "docs": [{"id": k}]}),
+                              total=lambda body: json.loads(body)["found"], limit=100)
+    assert sorted(r["id"] for r in api.read_records(off, "id int", "docs").collect()) == [0, 100, 200]
 
 
 def test_csv_round_trip(spark, sf0001):
