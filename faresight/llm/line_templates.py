@@ -22,12 +22,15 @@ from faresight.session import keep
 from faresight.sources.tables import read_table
 
 LEAD = 3
-VARIABLE = r"\S*(?:\d|://|@)\S*"
+VARIABLE = r"\d|://|@"
+BLANKS = " \t\r\x0b\x0c"
 
 
 def template(line: Column) -> Column:
     """A number for the line's leaf in the tree; null for a blank line."""
-    tokens = F.split(F.trim(F.regexp_replace(F.regexp_replace(line, VARIABLE, "<*>"), r"\s+", " ")), " ")
+    tokens = F.split(F.trim(line, F.lit(BLANKS)), r"\s+")
+    fixed = F.transform(tokens, lambda t: F.when(t.rlike(VARIABLE), "<*>").otherwise(t))
+    tokens = F.when(line.rlike(VARIABLE), fixed).otherwise(tokens)  # few lines have a field to look for
     leaf = F.transform(F.array(tokens), lambda t: F.xxhash64(
         F.size(t), F.slice(t, 1, LEAD), F.slice(t, F.lit(LEAD + 1), F.greatest(F.size(t) - LEAD, F.lit(0)))))[0]
     return F.when(line.rlike(r"\S"), leaf)
