@@ -124,10 +124,14 @@ def train_network(labelled: DataFrame, text: str = "text", lang: str = "lang", p
     place = F.pmod(F.xxhash64("text"), F.greatest(F.octet_length("text") - WINDOW + 1, F.lit(1))).cast("int")
     rows = (labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("lang is not null and text != ''")
             .select("lang", F.substring(data, place + 1, F.lit(WINDOW)).alias("piece"), F.xxhash64(F.lit(7), "text").alias("draw")))
-    order = Window.partitionBy("lang").orderBy("draw", "piece")
-    sample = rows.withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language).orderBy("lang", "n").collect()
-    if not sample:
+    # About four times as many texts as needed are drawn of each language, whatever its size, so one task can rank them.
+    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    if not counts:
         raise ValueError("no labelled text to learn from")
+    share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, 4 * per_language / n))])
+    drawn = rows.where(F.pmod("draw", F.lit(1_000_000)) < 1_000_000 * share[F.col("lang")]).distinct()
+    order = Window.partitionBy("lang").orderBy("draw", "piece")
+    sample = drawn.withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language).orderBy("lang", "n").collect()
     network = ByteNetwork(sorted({r.lang for r in sample}))
     windows, _, _ = cut_windows([bytes(r.piece) for r in sample])
     network.train(windows, np.array([network.languages.index(r.lang) for r in sample]), epochs)
