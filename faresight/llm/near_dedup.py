@@ -95,22 +95,26 @@ def _full_sets(width: int):
 
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One byte for each of many bins: 0 if it is empty, else taken from its minimum."""
+    """One byte for each of many bins: 0 if it is empty, else taken from its minimum.
+    Beside it the set's bucket of each band."""
     edges = np.arange(SKETCH_BINS, dtype=np.uint64) << np.uint64(64 - SKETCH_BINS.bit_length() + 1)
     for batch in batches:
-        sketches = []
+        sketches, bands = [], []
         for shingles in batch["shingles"]:
             values = np.sort(shingles.values.to_numpy().view(np.uint64))
             at = np.append(np.searchsorted(values, edges), len(values))
             lowest = values[np.minimum(at[:-1], len(values) - 1)] % np.uint64(255) + np.uint64(1)
             sketches.append(np.where(at[1:] > at[:-1], lowest, 0).astype(np.uint8).tobytes())
-        yield pa.record_batch([batch["node"], pa.array(sketches, pa.binary())], names=["node", "sketch"])
+            bands.append(_bucket_keys(minima(values)).tobytes())
+        yield pa.record_batch([batch["node"], pa.array(sketches, pa.binary()), pa.array(bands, pa.binary())],
+                              names=["node", "sketch", "bands"])
 
 
-def _alike(nodes: list, comps: np.ndarray, outside: np.ndarray, sketches: np.ndarray, least: float,
-           most: int | None) -> Iterator[tuple]:
+def _alike(nodes: list, comps: np.ndarray, outside: np.ndarray, sketches: np.ndarray, bands: np.ndarray, bucket: int,
+           least: float, most: int | None) -> Iterator[tuple]:
     """Pairs of an outsider and a member of another component that look at least
-    ``least`` similar: the ``most`` best ones of each outsider, or all."""
+    ``least`` similar: the ``most`` best ones of each outsider, or all.  Two that
+    share several buckets are a pair of the first one only."""
     outsiders, members = np.flatnonzero(outside), np.flatnonzero(~outside)
     filled = (sketches > 0).astype(np.float32)
     for start in range(0, len(outsiders), 8):
@@ -121,8 +125,11 @@ def _alike(nodes: list, comps: np.ndarray, outside: np.ndarray, sketches: np.nda
         share[comps[own][:, None] == comps[members][None, :]] = 0
         if most and len(members) > most:
             share[share < np.partition(share, -most, axis=1)[:, [-most]]] = 0
-        for i, j in zip(*np.nonzero(share >= least)):
-            yield nodes[own[i]], nodes[members[j]]
+        i, j = np.nonzero(share >= least)
+        a, b = own[i], members[j]
+        first = (bands[a] == bands[b]).argmax(axis=1)
+        here = bands[a, first] == bucket
+        yield from ((nodes[x], nodes[y]) for x, y in zip(a[here], b[here]))
 
 
 def _look_alikes(percent: int, most: int | None):
@@ -137,10 +144,12 @@ def _look_alikes(percent: int, most: int | None):
         blocks = rows["block"].to_numpy()
         starts = np.flatnonzero(np.append(True, blocks[1:] != blocks[:-1]))
         nodes, comps = rows["node"].to_pylist(), rows["comp"].to_numpy()
-        outside = rows["outside"].to_numpy()
+        outside, buckets = rows["outside"].to_numpy(), rows["bucket"].to_numpy()
         sketches = np.frombuffer(b"".join(rows["sketch"].to_pylist()), dtype=np.uint8).reshape(-1, SKETCH_BINS)
+        bands = np.frombuffer(b"".join(rows["bands"].to_pylist()), dtype=np.int64).reshape(-1, BANDS)
         found = {(min(pair), max(pair)) for a, b in zip(starts, np.append(starts[1:], len(blocks)))
-                 for pair in _alike(nodes[a:b], comps[a:b], outside[a:b], sketches[a:b], least, most)}
+                 for pair in _alike(nodes[a:b], comps[a:b], outside[a:b], sketches[a:b], bands[a:b], buckets[a],
+                                     least, most)}
         return pa.record_batch([pa.array([x[i] for x in found], pa.binary()) for i in (0, 1)], names=["a", "b"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,9 +193,10 @@ def _left_apart(shared: DataFrame, comps: DataFrame, sets: DataFrame, percent: i
     outsiders = rows.where("comp != main").select("*", F.lit(True).alias("outside"), every("across").alias("j"),
                                                   own("down").alias("i"))
     blocks = members.unionByName(outsiders).select(
-        F.xxhash64("bucket", "i", "j").alias("block"), "node", "comp", "outside")
+        F.xxhash64("bucket", "i", "j").alias("block"), "bucket", "node", "comp", "outside")
     needed = keep(rows.select("node").distinct(), "bucket_nodes")
-    sketches = keep(sets.join(bounded(needed), "node", "left_semi").mapInArrow(_sketches, "node binary, sketch binary"), "sketches")
+    sketches = keep(sets.join(bounded(needed), "node", "left_semi")
+                    .mapInArrow(_sketches, "node binary, sketch binary, bands binary"), "sketches")
     return (blocks.join(sketches, "node").repartition("block").sortWithinPartitions("block")
             .mapInArrow(_look_alikes(percent, most), "a binary, b binary"))
 
