@@ -31,11 +31,7 @@ def classify_documents(docs: DataFrame, labels: DataFrame, label: str = "quality
     rows = docs.select("doc_id", F.coalesce(F.col("text"), F.lit("")).alias("text")).join(
         labels.select("doc_id", F.col(label).cast("double").alias("label")), "doc_id", "left")
     rows = rows.withColumn("split", split_flag(["doc_id"]))
-    # the sparse counts are far smaller than the texts: fewer, larger
-    # partitions keep the iterative training's per-task cost low
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    counts = (Pipeline(stages=term_counts()).fit(rows).transform(rows).drop("text", "_tokens")
-              .coalesce(cores).persist())
+    counts = Pipeline(stages=term_counts()).fit(rows).transform(rows).drop("text", "_tokens").persist()
     train = counts.where(F.col("label").isNotNull() & (F.col("split") == "train"))
     idf = IDF(inputCol="_tf", outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=30)

@@ -68,15 +68,20 @@ def trips_freshness_check_job(spark: SparkSession, data_dir: str, now: str = "20
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
-def trip_fact_contract_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Declared against found columns of the built fact; a difference fails
-    the load before anything is written.  Reads only the plan's schema."""
-    fact = trip_fact_from_tables(spark, data_dir)
-    report = compare_schema(fact, TRIP_FACT_CONTRACT)
-    bad = [r["column_name"] for r in report.collect() if not r["ok"]]
+def load_under_contract(spark: SparkSession, table: DataFrame, contract: list[tuple[str, str]], path: str) -> DataFrame:
+    """Write ``table`` to ``path`` and return declared against found columns of
+    what was written.  A difference fails the load before anything is written."""
+    bad = [r["column_name"] for r in compare_schema(table, contract).collect() if not r["ok"]]
     if bad:
-        raise DataQualityError(f"trip fact differs from its contract in: {', '.join(bad)}")
-    return report
+        raise DataQualityError(f"table differs from its contract in: {', '.join(bad)}")
+    table.write.parquet(path)
+    return compare_schema(spark.read.parquet(path), contract)
+
+
+def trip_fact_contract_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the trip fact under its contract: declared against found columns."""
+    return load_under_contract(spark, trip_fact_from_tables(spark, data_dir), TRIP_FACT_CONTRACT,
+                               scratch_path(spark, "contracted_fact"))
 
 
 # Business rules on raw yellow rows: name and the predicate a row breaks.

@@ -174,11 +174,13 @@ def run_interval(spark: SparkSession, green: DataFrame, yellow: DataFrame, payme
     present = set(dates_in(batch, PARTITION))
     overwrite_partitions(spark, replaced, staging_path, [PARTITION],
                          emptied=[{PARTITION: d.isoformat()} for d in days if d not in present])
-    staged = spark.read.schema(batch.schema).parquet(staging_path).where(F.col(PARTITION).isin(days))
-    window_rows = staged.where(half_open("pickup_datetime", F.lit(start).cast("timestamp_ntz"),
-                                         F.lit(end).cast("timestamp_ntz")))
-    stats = window_rows.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("pickup_datetime").isNull()).alias("nulls")
-                            ).collect()[0]
+    # rows without a pickup time have no date: they would lie in the partition of null
+    staged = spark.read.schema(batch.schema).parquet(staging_path).where(
+        F.col(PARTITION).isin(days) | F.col(PARTITION).isNull())
+    in_window = half_open("pickup_datetime", F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz"))
+    window_rows = staged.where(in_window)
+    stats = staged.agg(F.count_if(in_window).alias("n"), F.count_if(F.col("pickup_datetime").isNull()).alias("nulls")
+                       ).collect()[0]
     if stats["n"] == 0 or stats["nulls"]:
         raise DataQualityError(f"staged window: {stats['n']} rows, {stats['nulls']} null pickup times")
     report = daily_trip_report(window_rows)

@@ -23,6 +23,7 @@ from faresight.sources.tables import read_table
 from faresight.session import scratch_path
 
 AMOUNTS = ["fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge", "total_amount"]
+MEASURES = ["trip_distance", "ehail_fee", *AMOUNTS]
 DEDUP_KEY = ["vendor_id", "pickup_datetime", "pickup_location_id", "service_type"]
 
 
@@ -88,8 +89,6 @@ def union_services(green: DataFrame, yellow: DataFrame) -> DataFrame:
     Yellow gets ``trip_type`` 1 and ``ehail_fee`` 0; amounts are carried as
     ``decimal(18,3)`` so both feeds stay exact to the cent.
     """
-    money = ["trip_distance", "fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "ehail_fee",
-             "improvement_surcharge", "total_amount"]
     cols = ["vendor_id", "rate_code_id", "pickup_location_id", "dropoff_location_id", "pickup_datetime",
             "dropoff_datetime", "store_and_fwd_flag", "passenger_count", "trip_distance", "trip_type",
             "fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "ehail_fee",
@@ -98,7 +97,7 @@ def union_services(green: DataFrame, yellow: DataFrame) -> DataFrame:
     def shape(df: DataFrame, service: str) -> DataFrame:
         if "trip_type" not in df.columns:
             df = df.withColumns({"trip_type": F.lit(1), "ehail_fee": F.lit(0)})
-        return df.select(*[F.col(c).cast("decimal(18,3)").alias(c) if c in money else F.col(c) for c in cols],
+        return df.select(*[F.col(c).cast("decimal(18,3)").alias(c) if c in MEASURES else F.col(c) for c in cols],
                          F.lit(service).alias("service_type"))
 
     return shape(green, "Green").unionByName(shape(yellow, "Yellow"))
@@ -142,11 +141,15 @@ def enrich_zones(trips: DataFrame, zones: DataFrame, how: str = "left") -> DataF
 
 
 def build_trip_fact(clean: DataFrame, zones: DataFrame) -> DataFrame:
-    """The 27-column trip fact, in contract order and types."""
+    """The 27-column trip fact, in contract order.
+
+    Exact decimals become doubles; every other column keeps the type staging
+    gave it, so a changed feed shows when the contract is checked."""
     enriched = enrich_zones(clean, zones).withColumn(
         "trip_duration_minutes", duration_minutes("pickup_datetime", "dropoff_datetime"))
-    out = enriched.select(*[F.col(n).cast(t).alias(n) for n, t in TRIP_FACT_CONTRACT])
-    return enforce_contract(out, TRIP_FACT_CONTRACT)
+    out = enriched.withColumns({c: F.col(c).cast("double") for c in MEASURES})
+    declared = [n for n, _ in TRIP_FACT_CONTRACT if n in out.columns]
+    return out.select(*declared, *[c for c in out.columns if c not in declared])
 
 
 def trip_fact_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from faresight.operators.quality import DataQualityError, RowCheck, KeyCheck, quality_report
-from faresight.plans import checks
+from faresight.plans import checks, trips
 from faresight.plans.sql import reference_sql
+from faresight.schemas import TRIP_FACT_CONTRACT
 
 from oracle import assert_same_rows, duckdb_rows
 
@@ -30,6 +31,17 @@ def test_contract_check_passes_on_built_fact(spark, sf0001):
     assert len(rows) == 27 and all(r["ok"] for r in rows)
 
 
+def test_a_changed_feed_fails_the_fact_before_it_is_written(spark, sf0001, tmp_path):
+    table = lambda name: spark.read.parquet(f"{sf0001}/{name}.parquet")
+    clean = trips.build_clean_trips(table("green_trips"), table("yellow_trips"), table("payment_types"))
+    path = str(tmp_path / "fact")
+    for changed in (clean.withColumn("passenger_count", F.col("passenger_count").cast("bigint")),
+                    clean.drop("store_and_fwd_flag"), clean.withColumn("surprise", F.lit(1))):
+        with pytest.raises(DataQualityError):
+            checks.load_under_contract(spark, trips.build_trip_fact(changed, table("taxi_zones")), TRIP_FACT_CONTRACT, path)
+        assert not (tmp_path / "fact").exists()
+
+
 def test_fact_quality_report(spark, sf001):
     rows = {r["check_name"]: r for r in checks.trip_fact_quality_report_job(spark, sf001).collect()}
     assert len(rows) == 10

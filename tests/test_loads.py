@@ -139,3 +139,17 @@ def test_empty_interval_batch_empties_the_window(spark, sf0001):
     staged = spark.read.parquet(stg)
     assert staged.where(F.month("pickup_datetime") == 3).count() == 0
     assert staged.where(F.month("pickup_datetime") == 2).count() == before_feb
+
+
+def test_a_staged_row_without_a_pickup_time_fails_the_interval(spark, sf0001):
+    from faresight.operators.quality import DataQualityError
+
+    feeds = [spark.read.parquet(f"{sf0001}/{t}.parquet") for t in ("green_trips", "yellow_trips", "payment_types")]
+    window = ("2024-03-01 00:00:00", "2024-03-03 00:00:00", scratch_path(spark, "s"), scratch_path(spark, "r"))
+    load_jobs.run_interval(spark, *feeds, *window)
+    staged = spark.read.parquet(window[2])
+    lost = staged.limit(1).withColumns({"pickup_datetime": F.lit(None).cast("timestamp_ntz"),
+                                        load_jobs.PARTITION: F.lit(None).cast("date")})
+    lost.write.mode("append").partitionBy(load_jobs.PARTITION).parquet(window[2])
+    with pytest.raises(DataQualityError, match="1 null pickup"):
+        load_jobs.run_interval(spark, *feeds, *window)
