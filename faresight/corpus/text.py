@@ -213,6 +213,33 @@ def clean_corpus(docs: DataFrame, id_col: str = "text_id", by: str = "source", b
     return flagged.select(id_col, by, "cleaned", "changed"), step_changes(flagged, by, steps)
 
 
+def expand_tabs(col: Column, width: int = 8) -> Column:
+    """Each tab as the spaces that lead to the next multiple of ``width``.
+
+    After a tab the column is such a multiple again, so the spaces for the next
+    one depend only on what stands between them (after its last newline)."""
+    before_tab = F.regexp_extract_all(col, F.lit(r"\G([^\t]*+)\t"), 1)
+    padded = F.transform(before_tab, lambda part: F.concat(part, F.repeat(
+        F.lit(" "), F.lit(width) - F.char_length(F.substring_index(part, "\n", -1)) % width)))
+    return F.concat(F.array_join(padded, ""), F.substring_index(col, "\t", -1))
+
+
+def escape_specials(col: Column) -> Column:
+    """Backslashes, tabs and backspaces as backslash escapes; undoing these
+    gives the text back.  Backslashes go first, so that no inserted one is doubled."""
+    for char, escape in [("\\", "\\\\"), ("\t", "\\t"), ("\b", "\\b")]:
+        col = F.replace(col, F.lit(char), F.lit(escape))
+    return col
+
+
+def export_text(docs: DataFrame, path: str, id_col: str = "text_id", body: str = "body") -> DataFrame:
+    """Write every text to ``path`` as JSON lines for outside tools, with its
+    tabs expanded and with its special characters escaped; null stays null."""
+    out = docs.select(id_col, expand_tabs(F.col(body)).alias("expanded"), escape_specials(F.col(body)).alias("escaped"))
+    out.write.json(path)
+    return docs.sparkSession.read.schema(out.schema).json(path)
+
+
 def fold_pattern(width: int) -> str:
     """Regex that marks each cut of the fold: with at least ``width`` code
     points ahead, the text before the last blank among the first ``width``
@@ -300,3 +327,8 @@ def chunk_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_run_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of one repeated character (four or more) per text and their share."""
     return repeated_run_report(_texts(spark, data_dir, ("text_id", "body")))
+
+
+def export_corpus_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text of ``raw_texts`` written for outside tools: tabs expanded, and special characters escaped."""
+    return export_text(_texts(spark, data_dir, ("text_id", "body")), scratch_path(spark, "text_export"))

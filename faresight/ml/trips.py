@@ -1,12 +1,15 @@
 """Models on trip tables: a linear tip model, gradient-boosted trip
-durations, and a daily trip-count forecast."""
+durations, likely payment types, and forecasts of trips per day and of pickups
+per zone and hour."""
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, LinearRegression
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from faresight.ml.common import model_path, regression_metrics, split_flag
@@ -150,3 +153,84 @@ def forecast_daily_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
     history = daily_counts(read_table(spark, data_dir, "yellow_trips", ["tpep_pickup_datetime"]),
                            "2024-01-01", "2024-12-31")
     return forecast_daily(history, last_day="2024-12-31")
+
+
+WEEK_HOURS = 7 * 24
+
+
+def forecast_zone_demand(yellow: DataFrame, start: str, end: str, prior_weeks: int = 8) -> DataFrame:
+    """Pickups expected per location and hour in the week from ``end``, learned
+    from ``[start, end)``, beside the actual ones.
+
+    The forecast is the location's mean for that hour of the week.  Where there
+    are few trips such a mean says little, so ``prior_weeks`` more weeks are
+    added to it in which the location has its share of all pickups of that hour.
+    Trips without a location are left out: no vehicle can be sent there.
+    """
+    def hour_number(time: Column) -> Column:
+        return F.floor(F.unix_seconds(time.cast("timestamp")) / 3600)
+
+    first, last = (F.lit(t).cast("timestamp_ntz") for t in (start, end))
+    hour = hour_number(F.col("tpep_pickup_datetime")) - hour_number(last)
+    trips = yellow.where((F.col("tpep_pickup_datetime") >= first) & (hour < WEEK_HOURS) & F.col("PULocationID").isNotNull())
+    counts = trips.groupBy("PULocationID", F.pmod(hour, F.lit(WEEK_HOURS)).alias("slot")).agg(
+        F.count_if(hour < 0).alias("seen"), F.count_if(hour >= 0).alias("actual"))
+    of_zone = counts.groupBy("PULocationID").agg(F.sum("seen").alias("zone_seen")).where("zone_seen > 0")
+    slots = yellow.sparkSession.range(WEEK_HOURS).withColumnRenamed("id", "slot").join(
+        counts.groupBy("slot").agg(F.sum("seen").alias("slot_seen")), "slot", "left")
+    total = counts.agg(F.sum("seen")).scalar()
+    weeks = F.floor((hour_number(last) - hour_number(first) + F.col("slot")) / WEEK_HOURS)
+    expected = F.col("zone_seen") / total * F.coalesce("slot_seen", F.lit(0)) / F.greatest(weeks, F.lit(1))
+    every_hour = of_zone.withColumn("slot", F.explode(F.sequence(*(F.lit(i).cast("bigint") for i in (0, WEEK_HOURS - 1)))))
+    return (every_hour.join(slots, "slot").join(counts, ["PULocationID", "slot"], "left").select(
+        "PULocationID", (last + F.make_dt_interval(F.lit(0), F.col("slot").cast("int"))).alias("forecast_hour"),
+        ((F.coalesce("seen", F.lit(0)) + prior_weeks * expected) / (weeks + prior_weeks)).alias("forecast"),
+        F.coalesce("actual", F.lit(0)).alias("actual")))
+
+
+def forecast_zone_demand_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yellow pickups per zone and hour for the last week of 2024, learned from the year before it."""
+    return forecast_zone_demand(read_table(spark, data_dir, "yellow_trips", ["tpep_pickup_datetime", "PULocationID"]),
+                                "2024-01-01 00:00:00", "2024-12-25 00:00:00")
+
+
+PAYMENT_FEATURES = ["tip_amount", "fare_amount", "total_amount", "extra", "tolls_amount", "trip_distance",
+                    "passenger_count"]
+
+
+def classify_payment_type(yellow: DataFrame, payments: DataFrame, path: str) -> DataFrame:
+    """The likely payment type of every trip, from a decision tree trained on
+    trips whose code is listed in ``payments`` and not 0, and stored at ``path``.
+
+    A fifth of these, chosen by a hash of times, place and amount, is held out.
+    A missing feature counts as 0.  With fewer than two different codes to learn
+    from there is no tree: every trip gets the only code, or null if there is none.
+    """
+    listed = payments.select(F.col("payment_type").cast("bigint").alias("listed")).where("listed != 0").distinct()
+    split = split_flag(["tpep_pickup_datetime", "tpep_dropoff_datetime", "PULocationID", "total_amount"])
+    known = F.col("listed").isNotNull()
+    rows = yellow.join(listed, F.col("payment_type") == F.col("listed"), "left").select(
+        "tpep_pickup_datetime", "PULocationID", "total_amount", "payment_type", known.alias("known"),
+        (known & (split == "eval")).alias("held_out"),
+        *[F.coalesce(F.nanvl(F.col(c).cast("double"), F.lit(0.0)), F.lit(0.0)).alias(f"_{c}") for c in PAYMENT_FEATURES])
+    learned = rows.where("known and not held_out")
+    names = StringIndexer(inputCol="payment_type", outputCol="label").fit(learned)
+    result = ["tpep_pickup_datetime", "PULocationID", "total_amount", "payment_type", "held_out"]
+    if len(names.labels) < 2:
+        only = F.lit(int(names.labels[0]) if names.labels else None).cast("bigint")
+        return rows.select(*result, only.alias("predicted_payment_type"),
+                           F.when(only.isNotNull(), 1.0).alias("probability"))
+    model = Pipeline(stages=[
+        VectorAssembler(inputCols=[f"_{c}" for c in PAYMENT_FEATURES], outputCol="features"),
+        DecisionTreeClassifier(maxDepth=6, seed=5),
+        IndexToString(inputCol="prediction", outputCol="code", labels=names.labels)]).fit(names.transform(learned))
+    model.write().overwrite().save(path)
+    return PipelineModel.load(path).transform(rows).select(
+        *result, F.col("code").cast("bigint").alias("predicted_payment_type"),
+        F.array_max(vector_to_array("probability")).alias("probability"))
+
+
+def classify_payment_type_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Likely payment types of yellow trips, also of those recorded without a valid one."""
+    return classify_payment_type(read_table(spark, data_dir, "yellow_trips"), read_table(spark, data_dir, "payment_types"),
+                                 model_path(spark, "payment_type", data_dir))

@@ -4,6 +4,7 @@ day-partitioned, clustered trip tables."""
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +12,11 @@ from pyspark.sql.types import StructType
 
 from faresight.functions.codes import parse_int_text
 from faresight.functions.keys import fingerprint_columns
-from faresight.functions.time import half_open
+from faresight.functions.time import half_open, to_ntz
 from faresight.operators.joins import lookup_left
 from faresight.operators.loads import (
     append_table,
+    clustered_for_write,
     create_if_absent,
     dates_in,
     first_occurrence,
@@ -242,3 +244,40 @@ def partition_trips_by_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
                                 ["VendorID"])
     return spark.read.parquet(path).select(PARTITION, "VendorID", "tpep_pickup_datetime", "PULocationID",
                                            "total_amount", "source_file")
+
+
+PERIOD_FORMATS = {"hour": "yyyy-MM-dd-HH", "day": "yyyy-MM-dd", "month": "yyyy-MM", "year": "yyyy"}
+
+
+def write_by_period(df: DataFrame, path: str, ts: str, unit: str) -> DataFrame:
+    """Write ``df`` partitioned by the hour, day, month or year of ``ts`` (column
+    ``period``, as text) and return the stored table.  Rows without a time have
+    a partition of their own."""
+    rows = df.withColumn("period", F.date_format(ts, PERIOD_FORMATS[unit]))
+    clustered_for_write(rows, ["period"]).write.partitionBy("period").parquet(path)
+    return df.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def read_periods(stored: DataFrame, ts: str, unit: str, start: str, end: str) -> DataFrame:
+    """Rows with ``start <= ts < end``; only partitions in range are read."""
+    first, last = (F.date_format(F.lit(t).cast("timestamp_ntz"), PERIOD_FORMATS[unit]) for t in (start, end))
+    return stored.where(F.col("period").between(first, last)
+                        & half_open(ts, F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz")))
+
+
+def period_summary(stored: DataFrame, ts: str, unit: str) -> DataFrame:
+    """Start, rows, earliest and latest time of every stored period."""
+    return stored.groupBy("period").agg(
+        F.count(F.lit(1)).alias("num_rows"), F.min(ts).alias("first_time"), F.max(ts).alias("last_time")).select(
+        to_ntz(F.date_trunc(unit, "first_time")).alias("partition_start"), "num_rows", "first_time", "last_time")
+
+
+def partition_feeds_by_period_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store trip messages by hour, for-hire trips by month and green trips by
+    year, as suits their volumes, and list the stored partitions."""
+    listed = []
+    for feed, ts, unit in [("trip_messages", "published_at", "hour"), ("fhv_trips", "pickup_datetime", "month"),
+                           ("green_trips", "lpep_pickup_datetime", "year")]:
+        stored = write_by_period(read_table(spark, data_dir, feed), scratch_path(spark, f"{feed}_by_{unit}"), ts, unit)
+        listed.append(period_summary(stored, ts, unit).select(F.lit(feed).alias("feed"), "*"))
+    return reduce(DataFrame.unionByName, listed)

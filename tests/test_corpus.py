@@ -295,3 +295,25 @@ def test_bracket_audit_job(spark, sf001):
     files = spark.read.parquet(f"{sf001}/code_files.parquet").collect()
     want = sorted((f["file_id"], *x) for f in files for x in code.scan_brackets(f["content"]))
     assert sorted(tuple(r) for r in rows) == want
+
+
+def test_export_restores_every_text(spark, corpus, tmp_path):
+    # made-up bodies: tabs at and off a stop, across lines, beside wide characters and existing escapes
+    rows = [(1, "ab\tc"), (2, "12345678\tx"), (3, "\t\ta\n\tb\r\b\t"), (4, "a\\t\tb\\\\\b"), (5, ""), (6, None), (7, "😀é\t|\n"),
+            (8, "no tab " * 20_000)]
+    frames = [spark.createDataFrame(rows, "text_id bigint, body string"), corpus["odd"][1]]
+    for i, frame in enumerate(frames):
+        bodies = [(r["text_id"], r["body"]) for r in frame.collect()]
+        got = [tuple(r) for r in text.export_text(frame, str(tmp_path / str(i))).collect()]
+
+        def expand(body):
+            out, at = [], 0
+            for c in body:
+                piece = " " * (8 - at % 8) if c == "\t" else c
+                out.append(piece)
+                at = 0 if c == "\n" else at + len(piece)
+            return "".join(out)
+
+        codes = {"\t": "\\t", "\b": "\\b", "\\": "\\\\"}
+        want = [(k, b if b is None else expand(b), b if b is None else "".join(codes.get(c, c) for c in b)) for k, b in bodies]
+        assert sorted(got, key=repr) == sorted(want, key=repr)

@@ -1,5 +1,6 @@
 import datetime as dt
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -153,3 +154,22 @@ def test_a_staged_row_without_a_pickup_time_fails_the_interval(spark, sf0001):
     lost.write.mode("append").partitionBy(load_jobs.PARTITION).parquet(window[2])
     with pytest.raises(DataQualityError, match="1 null pickup"):
         load_jobs.run_interval(spark, *feeds, *window)
+
+
+def test_feeds_stored_by_period(spark, sf0001, tmp_path):
+    got = load_jobs.partition_feeds_by_period_job(spark, sf0001).toPandas()
+    want = []
+    for feed, ts, unit in [("trip_messages", "published_at", "h"), ("fhv_trips", "pickup_datetime", "M"),
+                           ("green_trips", "lpep_pickup_datetime", "Y")]:
+        times = pd.read_parquet(f"{sf0001}/{feed}.parquet")[ts]
+        starts = times.dt.floor("h") if unit == "h" else times.dt.to_period(unit).dt.start_time
+        want += [(feed, start, len(g), g.min(), g.max()) for start, g in times.groupby(starts)]
+    assert sorted(got.itertuples(index=False, name=None)) == sorted(want)
+
+    green = spark.read.parquet(f"{sf0001}/green_trips.parquet")
+    stored = load_jobs.write_by_period(green, str(tmp_path / "by_month"), "lpep_pickup_datetime", "month")
+    window = ("2024-03-05 00:00:00", "2024-05-01 00:00:00")
+    ranged = load_jobs.read_periods(stored, "lpep_pickup_datetime", "month", *window)
+    times = pd.read_parquet(f"{sf0001}/green_trips.parquet")["lpep_pickup_datetime"]
+    assert ranged.count() == ((times >= window[0]) & (times < window[1])).sum() > 0
+    assert "PartitionFilters: [isnotnull(period" in ranged._jdf.queryExecution().toString()

@@ -15,3 +15,17 @@ def test_trip_fact_has_contract_schema_and_unique_ids(spark, sf0001):
     fact = trips.build_trip_fact_job(spark, sf0001)
     assert len(fact.columns) == 27
     assert fact.count() == fact.select("trip_id").distinct().count()
+
+
+def test_restatements_add_up_file_by_file(spark):
+    rows = [("a", "1 ", "2024-01-05", 1.1), ("a", "1 ", "2024-01-05", 1.1), ("b", "1", "2024-01-31", None),
+            ("b", "1", "2024-02-01", None), ("c", "1", "2024-01-01", 0.2), ("c", None, "2024-01-01", 5.0)]
+    green = spark.createDataFrame(rows, "source_file string, PULocationID string, day string, total_amount double")
+    green = green.withColumn("lpep_pickup_datetime", green.day.cast("timestamp_ntz"))
+    yellow = green.withColumnRenamed("lpep_pickup_datetime", "tpep_pickup_datetime").withColumn(
+        "PULocationID", green.PULocationID.try_cast("bigint")).where("source_file = 'c'")
+    got = {(r[0], r[1], str(r[2]), *r[3:]) for r in marts.revenue_restatements(green, yellow).collect()}
+    assert got == {("green", 1, "2024-01-01", "a", 2, 2, 2.2), ("green", 1, "2024-01-01", "b", 1, 3, 2.2),
+                   ("green", 1, "2024-01-01", "c", 1, 4, 2.4), ("green", 1, "2024-02-01", "b", 1, 1, 0.0),
+                   ("green", None, "2024-01-01", "c", 1, 1, 5.0), ("yellow", 1, "2024-01-01", "c", 1, 1, 0.2),
+                   ("yellow", None, "2024-01-01", "c", 1, 1, 5.0)}

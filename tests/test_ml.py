@@ -110,3 +110,33 @@ def test_recommendations_for_heavy_buyer_are_exact(spark):
     for cust in (2, 3):
         mine = recs[recs["o_custkey"] == cust]
         assert len(mine) == 10 and mine["l_partkey"].is_unique
+
+
+def test_zone_demand_beats_the_mean_hour(spark, sf001):
+    out = trips.forecast_zone_demand_job(spark, sf001).toPandas()
+    y = pd.read_parquet(f"{sf001}/yellow_trips.parquet")[["tpep_pickup_datetime", "PULocationID"]]
+    t = y["tpep_pickup_datetime"]
+    history, week = y[(t >= "2024-01-01") & (t < "2024-12-25")], y[(t >= "2024-12-25") & (t < "2025-01-01")]
+    assert set(out["PULocationID"]) == set(history["PULocationID"].dropna()) and (out["forecast"] >= 0).all()
+    assert len(out) == 168 * history["PULocationID"].nunique() and not out.duplicated(["PULocationID", "forecast_hour"]).any()
+    actual = week.groupby(["PULocationID", week["tpep_pickup_datetime"].dt.floor("h")]).size()
+    own = out[out["actual"] > 0].set_index(["PULocationID", "forecast_hour"])["actual"]
+    assert own.to_dict() == {k: n for k, n in actual.items() if k[0] in set(history["PULocationID"])}
+    hours = out.groupby("forecast_hour")[["forecast", "actual"]].sum()
+    mean = len(history) / (359 * 24)
+    assert ((hours["forecast"] - hours["actual"]) ** 2).sum() < ((mean - hours["actual"]) ** 2).sum()
+
+
+def test_payment_type_beats_the_most_frequent(spark, sf001, tmp_path):
+    out = trips.classify_payment_type_job(spark, sf001).toPandas()
+    y = pd.read_parquet(f"{sf001}/yellow_trips.parquet")
+    assert len(out) == len(y) and out["probability"].between(0, 1).all()
+    held = out[out["held_out"]]
+    assert 0.15 < len(held) / (y["payment_type"] > 0).sum() < 0.25 and (held["payment_type"] > 0).all()
+    assert (held["predicted_payment_type"] == held["payment_type"]).mean() > held["payment_type"].value_counts(normalize=True).max()
+
+    yellow = spark.read.parquet(f"{sf001}/yellow_trips.parquet")
+    payments = spark.read.parquet(f"{sf001}/payment_types.parquet")
+    for codes, only in (("payment_type = 2", 2), ("payment_type = 0", None)):
+        few = trips.classify_payment_type(yellow.where(codes), payments, str(tmp_path / "model"))
+        assert [r[0] for r in few.select("predicted_payment_type").distinct().collect()] == [only]
