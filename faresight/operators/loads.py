@@ -142,11 +142,14 @@ def scd2_by_column(history: DataFrame | None, snapshot: DataFrame, key: list[str
 # ------------------------------------------------------------ Parquet tables
 
 def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds a table; any other fault in reading it is raised."""
     try:
         spark.read.parquet(path).schema
         return True
-    except AnalysisException:
-        return False
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

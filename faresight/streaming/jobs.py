@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from faresight.operators.joins import bounded_broadcast
-from faresight.operators.loads import clustered_for_write
+from faresight.operators.loads import clustered_for_write, table_exists
 from faresight.session import scratch_path
 from faresight.streaming.messages import classify_messages, window_start
 
@@ -89,11 +89,9 @@ def kafka_topic_stream(spark: SparkSession, servers: str, topic: str, starting:
 
 
 def _prior_max(spark: SparkSession, paths: StreamPaths, batch_id: int):
-    try:
-        state = spark.read.parquet(paths.state)
-    except AnalysisException:
+    if not table_exists(spark, paths.state):
         return None
-    return state.where(F.col("batch_id") < batch_id).agg(F.max("max_event_time")).collect()[0][0]
+    return spark.read.parquet(paths.state).where(F.col("batch_id") < batch_id).agg(F.max("max_event_time")).collect()[0][0]
 
 
 def _overwrite(df: DataFrame, path: str, partition_by: list[str]) -> None:

@@ -173,3 +173,13 @@ def test_feeds_stored_by_period(spark, sf0001, tmp_path):
     times = pd.read_parquet(f"{sf0001}/green_trips.parquet")["lpep_pickup_datetime"]
     assert ranged.count() == ((times >= window[0]) & (times < window[1])).sum() > 0
     assert "PartitionFilters: [isnotnull(period" in ranged._jdf.queryExecution().toString()
+
+
+def test_only_a_missing_table_counts_as_missing(spark, tmp_path):
+    assert not loads.table_exists(spark, str(tmp_path / "none"))
+    (tmp_path / "empty").mkdir()
+    assert not loads.table_exists(spark, str(tmp_path / "empty"))
+    spark.range(3).write.parquet(str(tmp_path / "table"))
+    assert loads.table_exists(spark, str(tmp_path / "table"))
+    with pytest.raises(Exception):
+        loads.table_exists(spark, "nowhere://host/table")
