@@ -5,16 +5,20 @@ their first ``LEAD`` tokens, and at the leaf by what remains.  On every level
 tokens with a digit, links and addresses are variable fields, so lines that
 differ only there share a leaf: a template.
 
-A template recurs if at least ``documents`` documents hold it between lines of
-their own.  Copies of one document hold their lines between the same
-neighbours, so they don't turn a text into boilerplate.
+A template recurs if at least ``documents`` unlike documents hold it.  Near copies
+of one text count as one document, however many they are: each document with a
+shared line gets a sketch of its word pairs, and follows the smallest document
+that a value of the sketch leads to and that is similar in the whole sketch.
+
+A passage of more than ``PASSAGE_WORDS`` words, in one line or several, recurs from two
+unlike documents on.  It may be real content, so the first of them keeps it.
 
 Everything is expressed in SQL functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from faresight.llm.tables import bounded
@@ -24,6 +28,9 @@ from faresight.sources.tables import read_table
 LEAD = 3
 VARIABLE = r"\d|://|@"
 BLANKS = " \t\r\x0b\x0c"
+PASSAGE_WORDS = 50
+BINS = 32
+SIMILAR = 0.65
 
 
 def template(line: Column) -> Column:
@@ -36,13 +43,34 @@ def template(line: Column) -> Column:
     return F.when(line.rlike(r"\S"), leaf)
 
 
-def _recurring(lines: DataFrame, documents: int) -> DataFrame:
-    """Templates that at least so many documents hold between lines of their own."""
-    context = F.xxhash64(F.get("leaves", F.col("pos") - 1), F.get("leaves", F.col("pos") + 1))
-    places = lines.select("doc", "leaves", F.posexplode("leaves").alias("pos", "leaf")).where("leaf is not null")
-    own = places.select("leaf", "doc", context.alias("context")).groupBy("leaf", "context").agg(F.min("doc").alias("doc"))
-    held = own.groupBy("leaf", "doc").agg(F.count("*").alias("n")).groupBy("leaf").agg(F.count("*").alias("n"))
-    return held.where(F.col("n") >= documents).select("leaf")
+def _followed(texts: DataFrame) -> DataFrame:
+    """(doc, root) for each of the texts (doc, text) that is a near copy of a smaller one."""
+    words = F.filter(F.split("text", r"\s+"), lambda w: w != "")
+    pairs = texts.select("doc", words.alias("words")).select("doc", F.inline(F.arrays_zip(
+        F.col("words").alias("a"), F.slice("words", F.lit(2), F.greatest(F.size("words"), F.lit(1))).alias("b"))))
+    value = F.xxhash64("a", "b")
+    minima = pairs.select("doc", value.alias("value")).groupBy("doc", F.pmod("value", F.lit(BINS)).alias("bin")).agg(F.min("value").alias("value"))
+    sketches = keep(minima.groupBy("doc").agg(F.collect_list("value").alias("sketch")), "text_sketches")
+    values = sketches.select("doc", F.explode("sketch").alias("value"))
+    heads = keep(values.groupBy("value").agg(F.min("doc").alias("head"), F.max("doc").alias("last"))
+                 .where("head < last").select("value", "head"), "sketch_heads")
+    tried = values.join(bounded(heads), "value").where("head < doc").select("doc", "head").distinct()
+    tried = tried.join(sketches, "doc").join(sketches.select(F.col("doc").alias("head"), F.col("sketch").alias("other")), "head")
+    alike = F.size(F.array_intersect("sketch", "other")) >= SIMILAR * F.greatest(F.size("sketch"), F.size("other"))
+    return keep(tried.where(alike).groupBy("doc").agg(F.min("head").alias("root")), "near_copies")
+
+
+def _shared(docs: DataFrame, text: str, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Templates (leaf, n, first) that n > 1 unlike documents hold, the first being
+    ``first``, and the documents (doc, root) that are near copies of another."""
+    places = lines.select("doc", F.explode("lines.leaf").alias("leaf"))
+    several = keep(places.groupBy("leaf").agg(F.min("doc").alias("a"), F.max("doc").alias("b")).where("a < b").select("leaf"), "shared_templates")
+    held = keep(places.join(bounded(several), "leaf", "left_semi").distinct(), "template_holders")
+    holders = keep(held.select("doc").distinct(), "holders")
+    followed = _followed(docs.select(F.xxhash64(text).alias("doc"), F.col(text).alias("text")).join(bounded(holders), "doc", "left_semi"))
+    roots = held.join(bounded(followed), "doc", "left").select("leaf", F.coalesce("root", "doc").alias("root")).distinct()
+    counts = roots.groupBy("leaf").agg(F.count("*").alias("n"), F.min("root").alias("first")).where("n > 1")
+    return keep(counts, "recurring_templates"), followed
 
 
 def drop_recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", documents: int = 10) -> DataFrame:
@@ -50,15 +78,23 @@ def drop_recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text
     n_lines and n_dropped.
 
     All other columns stay as they are.  Null texts stay null, blank lines and
-    documents that lose all their lines stay.  Repeated rows are one document.
+    documents that lose all their lines stay.  Equal texts are one document.
     """
     doc = F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("sum"))
-    split = F.split(F.col(text), "\n", -1)
-    lines = keep(docs.select(F.xxhash64(F.col(key), F.col(text)).alias("doc"), doc.alias("name"),
-                             F.transform(split, template).alias("leaves")).where("leaves is not null"), "line_templates")
-    dropped = lines.select("name", F.posexplode("leaves").alias("pos", "leaf")).join(
-        bounded(keep(_recurring(lines, documents), "recurring_templates")), "leaf", "left_semi")
-    places = keep(dropped.groupBy("name").agg(F.collect_set("pos").alias("places")), "dropped_lines")
+    split = F.transform(F.split(F.col(text), "\n", -1), lambda line, i: F.struct(
+        template(line).alias("leaf"), F.size(F.split(F.trim(line, F.lit(BLANKS)), r"\s+")).alias("words"), i.alias("pos")))
+    lines = keep(docs.where(F.col(text).isNotNull()).select(F.xxhash64(text).alias("doc"), doc.alias("name"), F.filter(
+        split, lambda line: line["leaf"].isNotNull()).alias("lines")), "line_templates")
+    shared, followed = _shared(docs, text, lines)
+    found = lines.select("doc", "name", F.posexplode("lines").alias("nth", "line")).select("doc", "name", "nth", "line.*").join(bounded(shared), "leaf")
+    found = keep(found.join(bounded(followed), "doc", "left").where(
+        (F.col("n") >= documents) | (F.coalesce("root", "doc") != F.col("first"))), "found_lines")
+    often = found.where(F.col("n") >= documents).select("name", "pos")
+    run = F.col("nth") - F.row_number().over(Window.partitionBy("name", "first").orderBy("nth"))
+    runs = found.where(F.col("n") < documents).withColumn("run", run).groupBy("name", "first", "run").agg(
+        F.sum("words").alias("words"), F.collect_list("pos").alias("pos"))
+    passages = runs.where(F.col("words") > PASSAGE_WORDS).select("name", F.explode("pos").alias("pos"))
+    places = keep(often.union(passages).groupBy("name").agg(F.collect_set("pos").alias("places")), "dropped_lines")
     marked = docs.select(F.struct("*").alias("row"), doc.alias("own")).join(
         bounded(places), F.col("own.key").eqNullSafe(F.col("name.key")) & (F.col("own.sum") == F.col("name.sum")), "left")
     line = F.split(F.col("row")[text], "\n", -1)

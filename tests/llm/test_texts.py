@@ -1,3 +1,4 @@
+import random
 import re
 from collections import Counter, defaultdict
 from hashlib import sha256
@@ -106,6 +107,22 @@ def test_recurring_lines_go_and_copies_stay(spark):
     assert got == want
 
 
+def prose(rng, lines, size=12):
+    return [" ".join("".join(rng.choices("abcdefghij", k=5)) for _ in range(size)) for _ in range(lines)]
+
+
+@pytest.mark.parametrize("copies", [12, 100, 1_000])
+def test_near_copies_keep_their_lines(spark, copies):
+    rng = random.Random(copies)
+    base, docs = " \n".join(prose(rng, 20)).split(" "), []
+    for i in range(copies):
+        text = list(base)
+        for k in rng.sample(range(1, len(base)), 3):
+            text[k] = ("\n" if text[k].startswith("\n") else "") + f"edit{'abcdefghij'[i % 10]}{rng.choice('klmnopqrst')}"
+        docs.append((i, " ".join(text)))
+    assert drop_recurring_lines(documents(spark, docs)).where("n_dropped > 0").count() == 0
+
+
 def test_licences_are_found_and_inherited(spark):
     files = [("r/LICENSE", "Released under the MIT License"), ("r/a/b.c", "int x;"), ("r/s/COPYING", "x\nAll rights reserved."),
              ("r/s/t/u.c", None), ("r/s/v.c", "# Licensed under the Apache License, Version 2.0\nint y;"), ("q.c", ""), (None, "z")]
