@@ -123,6 +123,17 @@ def test_near_copies_keep_their_lines(spark, copies):
     assert drop_recurring_lines(documents(spark, docs)).where("n_dropped > 0").count() == 0
 
 
+def test_recurring_passages_go_whole(spark):
+    rng = random.Random(1)
+    head, paragraph, foot = prose(rng, 2, 4), prose(rng, 1, 6), prose(rng, 3, 5)
+    docs, want = [], set()
+    for i in range(200):
+        own = prose(rng, 4)
+        docs.append((i, "\n".join([*head, *own[:2], "", *paragraph, "", *own[2:], *foot])))
+        want.add((i, "\n".join([*own[:2], "", "", *own[2:]])))
+    assert {(r.doc_id, r.text) for r in drop_recurring_lines(documents(spark, docs)).collect()} == want
+
+
 def test_licences_are_found_and_inherited(spark):
     files = [("r/LICENSE", "Released under the MIT License"), ("r/a/b.c", "int x;"), ("r/s/COPYING", "x\nAll rights reserved."),
              ("r/s/t/u.c", None), ("r/s/v.c", "# Licensed under the Apache License, Version 2.0\nint y;"), ("q.c", ""), (None, "z")]
