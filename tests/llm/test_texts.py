@@ -134,6 +134,18 @@ def test_recurring_passages_go_whole(spark):
     assert {(r.doc_id, r.text) for r in drop_recurring_lines(documents(spark, docs)).collect()} == want
 
 
+def test_long_passages_stay_in_one_of_a_few_documents(spark):
+    rng = random.Random(2)
+    for shared in (prose(rng, 1, 60), prose(rng, 6, 10)):
+        own = [prose(rng, 10) for _ in range(3)]
+        short = prose(rng, 1, 10)
+        docs = [(i, "\n".join([*o[:5], *shared, *o[5:], *short])) for i, o in enumerate(own)]
+        got = drop_recurring_lines(documents(spark, docs)).collect()
+        without = {i: "\n".join([*o, *short]) for i, o in enumerate(own)}
+        assert sorted(r.n_dropped for r in got) == [0, len(shared), len(shared)]
+        assert all(r.text == (without if r.n_dropped else dict(docs))[r.doc_id] for r in got)
+
+
 def test_licences_are_found_and_inherited(spark):
     files = [("r/LICENSE", "Released under the MIT License"), ("r/a/b.c", "int x;"), ("r/s/COPYING", "x\nAll rights reserved."),
              ("r/s/t/u.c", None), ("r/s/v.c", "# Licensed under the Apache License, Version 2.0\nint y;"), ("q.c", ""), (None, "z")]
