@@ -1,17 +1,19 @@
 """Find the licence of each file.
 
-Every line of a file is compared with known licence statements: the cosine of
-their TF-IDF vectors, with document frequencies counted over all files.  The
-most similar statement is the file's own licence.  A file without one inherits
-from the nearest directory above it that has a licence file.
+Around each word that names a licence, a window of the file is compared with the
+notices in use for that licence: the cosine of their TF-IDF vectors, with the
+document frequency of every word counted over all files.  Windows take no notice
+of line ends and comment marks.  The most similar notice gives the file's own
+licence.  A file without one inherits from the nearest directory above it that
+has a licence file.
 
 Everything is expressed in SQL functions.
 """
 
 from __future__ import annotations
 
-import math
 import re
+from collections import Counter
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,60 +22,80 @@ from faresight.llm.tables import bounded
 from faresight.session import keep
 from faresight.sources.tables import read_table
 
-# Licence identifiers and the statements by which files declare them.
+GPL = "under the terms of the GNU {}General Public License as published by the Free Software Foundation, either version {} of the License"
+CC = "licensed under a Creative Commons Attribution{} 4.0 International License"
+# Licence identifiers, the word that places a window, and notices by which files declare them.
 STATEMENTS = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("MIT", "Released under the MIT License"),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("proprietary", "All rights reserved"),
+    ("Apache-2.0", "apache", "Licensed under the Apache License, Version 2.0"),
+    ("Apache-2.0", "apache", "Apache License Version 2.0, January 2004"),
+    ("MIT", "mit", "Released under the MIT License"),
+    ("MIT", "mit", "Licensed under the MIT License"),
+    ("MIT", "mit", "The MIT License (MIT)"),
+    ("MIT", "mit", "MIT License Copyright (c)"),
+    ("MIT", "hereby", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
+    *((f"{short}GPL-{v}", "gnu", text) for short, word, versions in (("", "", "23"), ("L", "Lesser ", "3"), ("A", "Affero ", "3"))
+      for v in (f"{n}.0" for n in versions) for text in (
+          f"This work is licensed under the GNU {word}General Public License, version {v[0]}",
+          f"GNU {word}General Public License Version {v[0]}", GPL.format(word, v[0]))),
+    ("LGPL-2.1", "gnu", "GNU Lesser General Public License Version 2.1"),
+    ("LGPL-2.1", "gnu", GPL.format("Lesser ", "2.1")),
+    ("GPL", "gnu", "GNU General Public License"),
+    ("BSD-3-Clause", "redistribution", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
+    ("MPL-2.0", "mozilla", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("MPL-2.0", "mozilla", "Mozilla Public License Version 2.0"),
+    *((f"CC-BY{part}-4.0", word, text) for part, name in (("", ""), ("-SA", "-ShareAlike"), ("-NC", "-NonCommercial"))
+      for word, text in (("cc", f"Licensed under CC BY{part} 4.0"), ("creative", CC.format(name)),
+                         ("attribution", f"Attribution{name} 4.0 International"))),
+    ("proprietary", "reserved", "All rights reserved"),
 ]
+STATEMENTS += [(name, "spdx", f"SPDX-License-Identifier: {name}") for name in dict.fromkeys(s[0] for s in STATEMENTS) if name not in ("GPL", "proprietary")]
+GENERAL = ["proprietary", "GPL"]  # count only where no other notice does, the first least
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice|unlicense)(\.[a-z]+)?$"
-TERM = r"[a-z0-9]+"
-
-
-def _weights(documents: int, holders: dict[str, int]) -> dict[str, float]:
-    return {term: math.log((1 + documents) / (1 + n)) + 1 for term, n in holders.items()}
-
-
-def _anchors(vectors: list[dict[str, float]], least: float) -> list[str]:
-    """Terms of which a line must hold one to come near any statement: what is
-    left of a statement's vector without them is shorter than ``least``."""
-    anchors = set()
-    for vector in vectors:
-        rest = 0.0
-        for term, weight in sorted(vector.items(), key=lambda x: (x[1], x[0])):
-            rest += weight * weight
-            if rest >= least * least * 0.999:
-                anchors.add(term)
-    return sorted(anchors)
-
-
-def _own_licence(text: Column, vectors: list[dict[str, float]], weights: dict[str, float], unknown: float, least: float) -> Column:
-    """The best (score, n) over the lines of a text, n being a statement's number."""
-    weight = F.create_map(*[F.lit(x) for pair in weights.items() for x in pair])
-    shares = {t: [v.get(t, 0.0) for v in vectors] for t in weights}
-    share = F.create_map(*[x for t, row in shares.items() for x in (F.lit(t), F.array(*map(F.lit, row)))])
-    some = "|".join(_anchors(vectors, least))
-    lines = F.filter(F.split(F.lower(text), "\n"), lambda line: line.rlike(rf"(?<![a-z0-9])(?:{some})(?![a-z0-9])"))
-    numbers = F.sequence(F.lit(0), F.lit(len(vectors) - 1))
-
-    def score(line: Column) -> Column:
-        terms = F.regexp_extract_all(line, F.lit(TERM), F.lit(0))
-        counts = F.transform(F.array_distinct(terms), lambda t: F.struct(
-            F.size(F.filter(terms, lambda x: x == t)).alias("n"), F.coalesce(F.try_element_at(weight, t), F.lit(unknown)).alias("w"),
-            F.try_element_at(share, t).alias("share")))
-        counts = F.filter(counts, lambda c: c["n"] > 0)
-        length = F.sqrt(F.aggregate(counts, F.lit(0.0), lambda s, c: s + F.pow(c["n"] * c["w"], F.lit(2))))
-        dot = lambda n: F.aggregate(counts, F.lit(0.0), lambda s, c: s + c["n"] * c["w"] * F.coalesce(F.get(c["share"], n), F.lit(0.0)))
-        return F.array_max(F.transform(numbers, lambda n: F.struct((dot(n) / length).alias("score"), (-n).alias("n"))))
-    return F.array_max(F.transform(lines, score))
+NOTICE = r"(?i)licen[cs]e|reserved|hereby|redistribution|\bcc\W+by\b|attribution"
+TERM = r"[a-z]+|[0-9]+"
+
+
+def _terms(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(TERM), F.lit(0))
+
+
+def _notices() -> list[tuple[int, str, int, list[str], list[str]]]:
+    """(n, anchor, its place, terms, terms that a window must hold) of each statement."""
+    rows = []
+    for n, (name, anchor, statement) in enumerate(STATEMENTS):
+        terms = re.findall(TERM, statement.lower())
+        exact = [t for t in terms if t.isdigit() or t in ("lesser", "affero", "sharealike", "noncommercial")]
+        rows.append((n, anchor, terms.index(anchor), terms, terms if anchor == "spdx" else exact))
+    return rows
+
+
+def _windows(content: Column, reach: int) -> Column:
+    """For each anchor in a text, the anchor and the terms up to ``reach`` places around it."""
+    anchors = F.array(*map(F.lit, sorted({s[1] for s in STATEMENTS})))
+    edge = F.array_repeat(F.lit(""), reach)
+    terms = F.when(content.rlike(NOTICE), _terms(content)).otherwise(F.array().cast("array<string>"))
+    placed = F.filter(F.transform(terms, lambda t, i: F.struct(t.alias("anchor"), i.alias("at"))), lambda x: F.array_contains(anchors, x["anchor"]))
+    both = F.transform(F.array(F.struct(F.concat(edge, terms, edge).alias("terms"), placed.alias("placed"))), lambda x: F.transform(
+        x["placed"], lambda a: F.struct(a["anchor"].alias("anchor"), F.slice(x["terms"], a["at"] + 1, F.lit(2 * reach + 1)).alias("around"))))
+    return F.array_distinct(both[0])
+
+
+def _scores(files: DataFrame, content: Column, tried: DataFrame, notices: DataFrame, similarity: float) -> DataFrame:
+    """(n, window, score) of the windows (n, window) that come near notice n."""
+    own = tried.distinct().select("n", "window", F.explode("window").alias("term")).groupBy("n", "window", "term").agg(F.count("*").alias("times"))
+    own = keep(own, "window_terms")
+    stated = notices.select("n", F.explode("terms").alias("term")).groupBy("n", "term").agg(F.count("*").alias("stated"))
+    known = keep(own.select("term").union(stated.select("term")).distinct(), "notice_terms")
+    held = files.select(F.explode(F.array_distinct(_terms(content))).alias("term")).join(bounded(known), "term", "left_semi")
+    held = held.groupBy("term").agg(F.count("*").alias("held"))
+    weight = F.log((1 + F.lit(files.count())) / (1 + F.coalesce("held", F.lit(0)))) + 1
+    weights = keep(known.join(held, "term", "left").select("term", weight.alias("weight")), "term_weights")
+    lengths = stated.join(weights, "term").groupBy("n").agg(F.sqrt(F.sum(F.pow(F.col("stated") * F.col("weight"), F.lit(2)))).alias("length"))
+    sums = own.join(weights, "term").join(F.broadcast(stated), ["n", "term"], "left").groupBy("n", "window").agg(
+        F.sum(F.col("times") * F.coalesce("stated", F.lit(0)) * F.pow("weight", F.lit(2))).alias("dot"),
+        F.sqrt(F.sum(F.pow(F.col("times") * F.col("weight"), F.lit(2)))).alias("own"))
+    score = F.col("dot") / F.col("own") / F.col("length")
+    return keep(sums.join(F.broadcast(lengths), "n").select("n", "window", score.alias("score")).where(F.col("score") >= similarity), "window_scores")
 
 
 def _parents(path: Column) -> Column:
@@ -91,26 +113,23 @@ def scan_licenses(files: DataFrame, path: str, text: str, similarity: float = 0.
     paths and texts are empty.
     """
     place, content = F.coalesce(F.col(path), F.lit("")), F.coalesce(F.col(text), F.lit(""))
-    statements = [re.findall(TERM, s.lower()) for _, s in STATEMENTS]
-    vocabulary = sorted({t for s in statements for t in s})
-    listed = F.array(*map(F.lit, vocabulary))
-    held = F.array_intersect(listed, F.split(F.lower(content), "[^a-z0-9]+"))
-    counts = dict(files.select(F.explode(F.concat(F.array(F.lit("")), held)).alias("t")).groupBy("t").count().collect())
-    documents = counts.pop("", 0)
-    weights = _weights(documents, {t: counts.get(t, 0) for t in vocabulary})
-    vectors = []
-    for terms in statements:
-        vector = {t: terms.count(t) * weights[t] for t in set(terms)}
-        length = math.sqrt(sum(w * w for w in vector.values()))
-        vectors.append({t: w / length for t, w in vector.items()})
-    own = _own_licence(content, vectors, weights, math.log(1 + documents) + 1, similarity)
-    names = F.array(*[F.lit(name) for name, _ in STATEMENTS])
+    rows = _notices()
+    reach = max(len(r[3]) for r in rows)
+    notices = F.broadcast(files.sparkSession.createDataFrame(rows, "n int, anchor string, at int, terms array<string>, exact array<string>"))
     others = F.struct(*[F.col(c) for c in files.columns if c != text])
-    found = keep(files.select(others.alias("row"), place.alias("path"), own.alias("own"),
-                              (~F.trim(content).contains("\n")).alias("alone")), "own_licenses")
-    similar = lambda value: F.when(F.coalesce(F.col("own.score"), F.lit(0.0)) >= similarity, value)
-    found = found.select("row", "path", "alone", similar(F.col("own.score")).alias("score"),
-                         similar(F.element_at(names, 1 - F.col("own.n"))).alias("license"))
+    found = keep(files.select(F.monotonically_increasing_id().alias("id"), others.alias("row"), place.alias("path"), _windows(content, reach).alias("windows"),
+                              (~F.trim(content).contains("\n")).alias("alone")), "licence_windows")
+    window = F.filter(F.slice("around", F.lit(reach + 1) - F.col("at"), F.size("terms")), lambda t: t != "")
+    tried = found.select("id", F.inline("windows")).join(notices, "anchor").select("id", "n", "exact", window.alias("window"))
+    tried = keep(tried.where(F.size(F.array_except("exact", "window")) == 0).select("id", "n", "window"), "tried_windows")
+    scores = _scores(files, content, tried.select("n", "window"), notices, similarity)
+    names = F.array(*[F.lit(name) for name, _, _ in STATEMENTS])
+    name = F.element_at(names, F.col("n") + 1)
+    rank = F.array_position(F.array(*map(F.lit, GENERAL)), name)
+    best = F.max(F.struct(F.when(rank == 0, len(GENERAL) + 1).otherwise(rank).alias("rank"), F.round("score", 9).alias("score"),
+                          F.size("window").alias("size"), name.alias("license")))
+    own = keep(tried.join(bounded(scores), ["n", "window"]).groupBy("id").agg(best.alias("own")), "own_licenses")
+    found = found.join(bounded(own), "id", "left").select("row", "path", "alone", F.col("own.score").alias("score"), F.col("own.license").alias("license"))
 
     sources = found.where(F.col("license").isNotNull() & (F.col("path").rlike(LICENCE_FILE) | F.col("alone")))
     folder = F.regexp_replace(F.regexp_extract("path", r"^(.*/)?[^/]*$", 1), "/$", "")

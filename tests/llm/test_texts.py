@@ -153,3 +153,12 @@ def test_licences_are_found_and_inherited(spark):
     assert {r.path: (r.license, r.origin) for r in rows} == {
         "r/LICENSE": ("MIT", "own"), "r/a/b.c": ("MIT", "r"), "r/s/COPYING": ("proprietary", "own"), "r/s/t/u.c": ("proprietary", "r/s"),
         "r/s/v.c": ("Apache-2.0", "own"), "q.c": (None, None), None: (None, None)}
+
+
+def test_licences_are_alike_at_any_size(spark):
+    texts = ["This file is licensed under the Apache License, Version 2.0", "Licensed under CC BY 4.0 by Acme."]
+    files = spark.createDataFrame([(f"{i}/x.c", f"{t}\nint x;") for i, t in enumerate(texts)], "path string, text string")
+    for more in (0, 100_000):
+        many = files.union(spark.range(more).select(F.concat(F.lit("z/"), "id"), F.lit("this file is by the other")))
+        rows = scan_licenses(many, "path", "text").where("path not like 'z/%'").collect()
+        assert {r.path: r.license for r in rows} == {"0/x.c": "Apache-2.0", "1/x.c": "CC-BY-4.0"}
