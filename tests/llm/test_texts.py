@@ -162,3 +162,19 @@ def test_licences_are_alike_at_any_size(spark):
         many = files.union(spark.range(more).select(F.concat(F.lit("z/"), "id"), F.lit("this file is by the other")))
         rows = scan_licenses(many, "path", "text").where("path not like 'z/%'").collect()
         assert {r.path: r.license for r in rows} == {"0/x.c": "Apache-2.0", "1/x.c": "CC-BY-4.0"}
+
+
+def test_usual_licence_notices(spark):
+    notice = """/* This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version. */"""
+    texts = {"Copyright (c) 2020 Acme Corp. All rights reserved.": "proprietary", "Licensed under the MIT license.": "MIT",
+             "GNU GENERAL PUBLIC LICENSE": "GPL", "GNU GENERAL PUBLIC LICENSE\n  Version 2, June 1991": "GPL-2.0", notice: "GPL-3.0",
+             "// SPDX-License-Identifier: MIT": "MIT", "// SPDX-License-Identifier: ISC": None, "Licensed under CC BY 4.0 by Acme.": "CC-BY-4.0",
+             "word " * 50 + "This file is licensed under the Apache License, Version 2.0 " + "word " * 50: "Apache-2.0",
+             "Copyright Acme. All rights reserved.\nRedistribution and use in source and binary forms, with or without\n"
+             "modification, are permitted provided that": "BSD-3-Clause", "Er kam mit der Lizenz, the license of a driver": None}
+    files = spark.createDataFrame([(f"{i}/x.c", t) for i, t in enumerate(texts)], "path string, text string")
+    rows = scan_licenses(files, "path", "text").collect()
+    assert {r.path: r.license for r in rows} == {f"{i}/x.c": name for i, name in enumerate(texts.values())}
