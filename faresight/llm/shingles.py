@@ -76,9 +76,8 @@ def _sets(data: np.ndarray, bounds: np.ndarray, width: int) -> Iterator[np.ndarr
             yield np.zeros(0, dtype=np.uint64)
 
 
-def shingle_sets(texts: pa.Array, width: int = 5) -> Iterator[np.ndarray]:
-    """For each text its distinct shingle hashes, sorted; none for a null or
-    blank text.  Works on about a megabyte of text at a time."""
+def _chunks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The bytes of about a megabyte of texts at a time, and where each text starts."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")
     if not len(texts):
         return
@@ -89,5 +88,19 @@ def shingle_sets(texts: pa.Array, width: int = 5) -> Iterator[np.ndarray]:
     while start < len(texts):
         end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + CHUNK_BYTES, side="right")) - 1)
         end = min(end, len(texts))
-        yield from _sets(data[offsets[start]:offsets[end]], offsets[start:end + 1] - offsets[start], width)
+        yield data[offsets[start]:offsets[end]], offsets[start:end + 1] - offsets[start]
         start = end
+
+
+def word_hashes(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For some texts at a time the hashes of all their words, and the number of
+    words before each text and after the last.  A null text has no words."""
+    for data, bounds in _chunks(texts):
+        yield _word_hashes(data, bounds) if len(data) else (np.zeros(0, dtype=np.uint64), np.zeros(len(bounds), dtype=np.int64))
+
+
+def shingle_sets(texts: pa.Array, width: int = 5) -> Iterator[np.ndarray]:
+    """For each text its distinct shingle hashes, sorted; none for a null or
+    blank text.  Works on about a megabyte of text at a time."""
+    for data, bounds in _chunks(texts):
+        yield from _sets(data, bounds, width)
