@@ -3,9 +3,9 @@
 1. Terms are found by refining prefixes.  A first scan counts, for prefixes of a
    few bytes, the documents that hold them.  Prefixes in too few documents are
    discarded with all that they begin, the others are extended, and so on until
-   only complete terms remain.  The surviving prefixes travel to the next scan as
-   a bitmap of fixed size: a false hit costs a little counting, never a result.
-2. Complete terms are counted for each source, inside the tasks first.
+   only complete terms remain.  What survives travels to the next scan as a bitmap
+   of fixed size: a false hit costs a little counting, never a result.
+2. The terms kept are counted for each source, inside the tasks first.
 3. Sources are compared in Spark SQL.  Two of them meet only over the terms that
    both use; all other terms enter through sums of each source alone.
 """
@@ -24,50 +24,73 @@ from pyspark.sql import functions as F
 from faresight.session import keep
 from faresight.sources.tables import read_table
 
-FIRST_BYTES, MAP_BYTES = 5, 16 * 1024 * 1024
-FLUSH_TERMS = 400_000
+FIRST_BYTES, MAP_BYTES = 8, 16 * 1024 * 1024
+FLUSH_TERMS = 600_000
 # Lower-cases A-Z and blanks every other ASCII character that is no letter.
 TO_TERMS = bytes(c if c >= 128 or 97 <= c <= 122 else c + 32 if 65 <= c <= 90 else 32 for c in range(256))
-PARTIAL = "lang string, source string, term binary, complete boolean, n long, docs long"
+MORE = b"."
 
 
-def _level(low: int, high: int, alive):
-    """Count terms of ``low`` + 1 to ``high`` bytes, and the documents that hold a
-    prefix of ``high`` bytes of a longer one, where the shorter prefix is alive."""
-    def flush(words: dict, docs: dict, longer: dict) -> pa.RecordBatch:
-        bits, rows = alive.value if alive else None, []
+def _hits(bits: np.ndarray, lang: str, terms: list[bytes]) -> Iterator[bool]:
+    """Whether the bitmap has each term (or prefix that ends in MORE)."""
+    start = zlib.crc32(lang.encode() + b"\0")
+    for term in terms:
+        at = zlib.crc32(term, start) % (8 * MAP_BYTES)
+        yield bool(bits[at >> 3] >> (at & 7) & 1)
 
-        def is_alive(lang: str, start: bytes) -> bool:
-            at = zlib.crc32(start, zlib.crc32(lang.encode() + b"\0")) % (8 * MAP_BYTES)
-            return bool(bits[at >> 3] >> (at & 7) & 1)
 
-        for (lang, source), counts in words.items():
-            held = docs[lang, source]
-            rows += [(lang, source, w, True, n, held[w]) for w, n in counts.items()
-                     if len(w) <= high and (not low or is_alive(lang, w[:low]))]
-        for lang, counts in longer.items():
-            rows += [(lang, None, w, False, 0, n) for w, n in counts.items() if not low or is_alive(lang, w[:low])]
-        columns = list(zip(*rows)) or [()] * 6
-        types = [pa.string(), pa.string(), pa.binary(), pa.bool_(), pa.int64(), pa.int64()]
-        return pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)],
-                               names=["lang", "source", "term", "complete", "n", "docs"])
+def _rows(columns: list[list], types: dict) -> pa.RecordBatch:
+    return pa.record_batch([pa.array(c, t) for c, t in zip(columns, types.values())], names=list(types))
+
+
+def _count_prefixes(low: int, high: int, alive):
+    """Count the documents with each term of ``low`` + 1 to ``high`` bytes, and those with
+    the first ``high`` bytes of a longer one, where the first ``low`` bytes are alive."""
+    types = {"lang": pa.string(), "term": pa.binary(), "docs": pa.int64()}
+
+    def flush(docs: dict) -> Iterator[pa.RecordBatch]:
+        for lang, counts in docs.items():
+            terms = [w for w in counts if len(w) <= high or w.endswith(MORE)]
+            if low:
+                hits = _hits(alive.value, lang, [w[:low] + MORE for w in terms])
+                terms = [w for w, hit in zip(terms, hits) if hit]
+            yield _rows([[lang] * len(terms), terms, [counts[w] for w in terms]], types)
+        docs.clear()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, docs, longer = defaultdict(Counter), defaultdict(Counter), defaultdict(Counter)
+        docs = defaultdict(Counter)
         for batch in batches:
-            groups = list(zip(batch["lang"].to_pylist(), batch["source"].to_pylist()))
-            for group, text in zip(groups, batch["text"].cast(pa.large_binary())):
-                found = text.as_py().translate(TO_TERMS).split()
+            for lang, text in zip(batch["lang"].to_pylist(), batch["text"].cast(pa.large_binary())):
+                found = set(text.as_py().translate(TO_TERMS).split())
                 if low:
-                    found = [w for w in found if len(w) > low]
-                distinct = set(found)
-                words[group].update(found)
-                docs[group].update(distinct)
-                longer[group[0]].update({w[:high] for w in distinct if len(w) > high})
+                    found = {w for w in found if len(w) > low}
+                docs[lang].update(found)
+                docs[lang].update({w[:high] + MORE for w in found if len(w) > high})
                 if sum(map(len, docs.values())) > FLUSH_TERMS:
-                    yield flush(words, docs, longer)
-                    words.clear(), docs.clear(), longer.clear()
-        yield flush(words, docs, longer)
+                    yield from flush(docs)
+        yield from flush(docs)
+    return run
+
+
+def _count_terms(kept):
+    """Count the occurrences of the kept terms in each source."""
+    types = {"lang": pa.string(), "source": pa.string(), "term": pa.binary(), "n": pa.int64()}
+
+    def flush(words: dict) -> Iterator[pa.RecordBatch]:
+        for (lang, source), counts in words.items():
+            terms = [w for w, hit in zip(counts, _hits(kept.value, lang, list(counts))) if hit]
+            yield _rows([[lang] * len(terms), [source] * len(terms), terms, [counts[w] for w in terms]], types)
+        words.clear()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = defaultdict(Counter)
+        for batch in batches:
+            groups = zip(batch["lang"].to_pylist(), batch["source"].to_pylist())
+            for group, text in zip(groups, batch["text"].cast(pa.large_binary())):
+                words[group].update(text.as_py().translate(TO_TERMS).split())
+                if sum(map(len, words.values())) > FLUSH_TERMS:
+                    yield from flush(words)
+        yield from flush(words)
     return run
 
 
@@ -83,25 +106,23 @@ def _bitmap(prefixes: DataFrame) -> np.ndarray:
 
 
 def kept_terms(docs: DataFrame, least: int = 3) -> DataFrame:
-    """Counts (lang, source, term, n, total) of the terms that at least ``least``
-    documents of a language hold; ``total`` counts the whole language."""
-    spark, low, high, alive, found = docs.sparkSession, 0, FIRST_BYTES, None, []
+    """Counts (lang, source, term, n) of the terms that at least ``least`` documents
+    of a language hold."""
+    share = docs.sparkSession.sparkContext.broadcast
+    low, high, alive, kept = 0, FIRST_BYTES, None, None
     while True:
-        counted = keep(docs.mapInArrow(_level(low, high, alive), PARTIAL)
-                       .groupBy("lang", "source", "term", "complete").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")),
-                       "terms")
-        found.append(counted.where("complete"))
-        prefixes = counted.where(~F.col("complete") & (F.col("docs") >= least))
-        if prefixes.isEmpty():
+        counted = docs.mapInArrow(_count_prefixes(low, high, alive), "lang string, term binary, docs long")
+        often = keep(counted.groupBy("lang", "term").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= least)
+                     .select("lang", "term"), "prefixes")
+        longer = F.endswith("term", F.lit(MORE))
+        whole = often.where(~longer)
+        kept = kept.unionByName(whole) if kept else whole
+        if often.where(longer).isEmpty():
             break
-        alive = spark.sparkContext.broadcast(_bitmap(prefixes))
-        low, high = high, high * 3 // 2 + 1 if high < 12 else 4 * high
-    terms = found[0]
-    for more in found[1:]:
-        terms = terms.unionByName(more)
-    totals = (terms.groupBy("lang", "term").agg(F.sum("docs").alias("in_docs"), F.sum("n").alias("total"))
-              .where(F.col("in_docs") >= least).drop("in_docs"))
-    return terms.select("lang", "source", "term", "n").join(totals, ["lang", "term"])
+        alive = share(_bitmap(often.where(longer)))
+        low, high = high, 4 * high
+    return (docs.mapInArrow(_count_terms(share(_bitmap(kept))), "lang string, source string, term binary, n long")
+            .groupBy("lang", "source", "term").agg(F.sum("n").alias("n")).join(kept, ["lang", "term"], "left_semi"))
 
 
 def _share(n: str, size: str) -> F.Column:
@@ -133,13 +154,13 @@ def source_divergence(docs: DataFrame, text: str = "text", lang: str = "lang", s
     docs = docs.select(*(F.coalesce(F.col(c), F.lit("")).alias(name)
                          for c, name in ((text, "text"), (lang, "lang"), (source, "source"))))
     terms = keep(kept_terms(docs, least), "kept_terms")
-    langs = (terms.groupBy("lang", "term").agg(F.sum("n").alias("n")).groupBy("lang")
-             .agg(F.count("*").alias("v"), F.sum("n").alias("lang_size")))
+    totals = keep(terms.groupBy("lang", "term").agg(F.sum("n").alias("total")), "term_totals")
+    langs = totals.groupBy("lang").agg(F.count("*").alias("v"), F.sum("total").alias("lang_size"))
     sizes = terms.groupBy("lang", "source").agg(F.sum("n").alias("size"))
     groups = keep(docs.select("lang", "source").distinct().join(sizes, ["lang", "source"], "left").join(langs, "lang", "left")
                   .na.fill(0, ["size", "v", "lang_size"]).withColumn("none", F.when(F.col("v") > 0, _share("0", "size"))),
                   "groups")
-    shares = keep(terms.join(groups, ["lang", "source"]).select(
+    shares = keep(terms.join(totals, ["lang", "term"]).join(groups, ["lang", "source"]).select(
         "lang", "source", "term", "none", _share("n", "size").alias("p"), _share("total", "lang_size").alias("q")), "shares")
 
     own = shares.where("p > q").select("lang", "source", F.lit("term").alias("part"), F.col("term").cast("string").alias("item"),
