@@ -10,6 +10,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -79,13 +82,33 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/faresight/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def keep(df: DataFrame, name: str) -> DataFrame:
+_passing: ContextVar[list | None] = ContextVar("passing", default=None)
+
+
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that :func:`keep` writes inside this block when it ends,
+    but for those kept with ``last``.  Only for results that no later reader needs."""
+    outer = _passing.set([])
+    try:
+        yield
+    finally:
+        for path in _passing.get():
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+        _passing.reset(outer)
+
+
+def keep(df: DataFrame, name: str, last: bool = False) -> DataFrame:
     """Write ``df`` below the shared root and return the written table.
 
     Cuts the lineage: readers of the result never recompute ``df``, also when
-    executors are lost, and values such as generated ids are fixed.
+    executors are lost, and values such as generated ids are fixed.  With ``last``
+    the table outlives the block of :func:`passing_tables` around it.
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
+    if _passing.get() is not None and not last:
+        _passing.get().append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
