@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from faresight.llm.components import components
 from faresight.llm.shingles import SPREAD, mix, shingle_sets
 from faresight.llm.tables import bounded, with_fields
-from faresight.session import keep
+from faresight.session import keep, passing_tables
 from faresight.sources.tables import read_table
 
 BINS, BANDS, BAND_ROWS = 256, 32, 4
@@ -201,23 +201,8 @@ def _left_apart(shared: DataFrame, comps: DataFrame, sets: DataFrame, percent: i
             .mapInArrow(_look_alikes(percent, most), "a binary, b binary"))
 
 
-def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 75) -> DataFrame:
-    """Group documents that are linked by similar texts.
-
-    Two documents are linked if the Jaccard similarity of their sets of
-    ``words``-word shingles is at least ``percent`` / 100.  Returns one row per
-    row of ``docs``: ``key``, n_shingles, component_id (the smallest key that
-    can be reached over links, the own one included) and kept (the own key is
-    that smallest one; repeated rows share a key, so they are kept alike).
-
-    A text with fewer words is one shingle as a whole.  A null or blank text
-    has no shingles and is linked with nothing.  Null keys count only where a
-    group has no other.  Other columns of ``docs`` are ignored, and an empty
-    table gives an empty result.
-    """
-    docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    schema = with_fields(docs, ["key"], "n_shingles long, node binary, buckets array<long>")
-    signed = keep(docs.mapInArrow(_sign(words), schema), "signatures")
+def _components_of_nodes(docs: DataFrame, signed: DataFrame, words: int, percent: int) -> DataFrame:
+    """The component_id of each node."""
     nodes = keep(signed.where("node is not null").groupBy("node").agg(F.min("key").alias("first")), "nodes")
     rows = signed.select("node", F.explode("buckets").alias("bucket")).distinct()
     centres = keep(rows.groupBy("bucket").agg(F.min("node").alias("centre"), F.count("*").alias("size"))
@@ -236,7 +221,28 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", words:
     comps = nodes.join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
     comps = keep(comps, "components")
     lowest = keep(comps.groupBy("component").agg(F.min("first").alias("component_id")), "lowest_keys")
-    named = keep(comps.join(lowest, "component").select("node", "component_id"), "node_components")
+    return comps.join(lowest, "component").select("node", "component_id")
+
+
+def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 75) -> DataFrame:
+    """Group documents that are linked by similar texts.
+
+    Two documents are linked if the Jaccard similarity of their sets of
+    ``words``-word shingles is at least ``percent`` / 100.  Returns one row per
+    row of ``docs``: ``key``, n_shingles, component_id (the smallest key that
+    can be reached over links, the own one included) and kept (the own key is
+    that smallest one; repeated rows share a key, so they are kept alike).
+
+    A text with fewer words is one shingle as a whole.  A null or blank text
+    has no shingles and is linked with nothing.  Null keys count only where a
+    group has no other.  Other columns of ``docs`` are ignored, and an empty
+    table gives an empty result.
+    """
+    docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    schema = with_fields(docs, ["key"], "n_shingles long, node binary, buckets array<long>")
+    signed = keep(docs.mapInArrow(_sign(words), schema), "signatures")
+    with passing_tables(docs.sparkSession):
+        named = keep(_components_of_nodes(docs, signed, words, percent), "node_components", last=True)
     result = signed.select("key", "n_shingles", "node").join(named, "node", "left")
     smallest = F.coalesce("component_id", "key")
     return result.select(F.col("key").alias(key), "n_shingles", smallest.alias("component_id"),
@@ -246,9 +252,12 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", words:
 def without_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
     """The rows of ``docs`` that stay when each group of near copies keeps its
     document with the smallest key; of rows that repeat this key, one."""
-    kept = near_copies(docs, key, text, **options).where("kept").select(F.col(key).alias("_kept"))
-    kept = keep(kept.distinct(), "kept_keys")
-    return docs.join(kept, F.col(key).eqNullSafe(F.col("_kept")), "left_semi").dropDuplicates([key])
+    kept = near_copies(docs, key, text, **options).where("kept").groupBy(F.col(key).alias("_kept")).agg(F.count("*").alias("_times"))
+    kept = keep(kept, "kept_keys")
+    stay = docs.join(bounded(kept), F.col(key).eqNullSafe(F.col("_kept")))
+    if not kept.where("_times > 1").isEmpty():  # only these rows have to be moved
+        stay = stay.where("_times = 1").unionByName(stay.where("_times > 1").dropDuplicates([key]))
+    return stay.select(*docs.columns)
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
