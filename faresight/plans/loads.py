@@ -167,25 +167,25 @@ def window_dates(start: str, end: str) -> list[dt.date]:
 def run_interval(spark: SparkSession, green: DataFrame, yellow: DataFrame, payments: DataFrame, start: str, end: str,
                  staging_path: str, report_path: str) -> DataFrame:
     """One run window: replace the window's staging rows, check them, and
-    replace the report rows of the window's dates.  Safe to rerun."""
+    replace the report rows of the window's dates, counted over whole days.
+    Staged rows outside the window stay.  Safe to rerun."""
     batch = stage_interval(green, yellow, payments, start, end)
     days = window_dates(start, end)
     create_if_absent(spark, staging_path, batch.schema, [PARTITION])
     current = spark.read.schema(batch.schema).parquet(staging_path).where(F.col(PARTITION).isin(days))
     replaced = replace_time_interval(current, batch, "pickup_datetime", start, end)
-    present = set(dates_in(batch, PARTITION))
+    present = set(dates_in(replaced, PARTITION))
     overwrite_partitions(spark, replaced, staging_path, [PARTITION],
                          emptied=[{PARTITION: d.isoformat()} for d in days if d not in present])
     # rows without a pickup time have no date: they would lie in the partition of null
     staged = spark.read.schema(batch.schema).parquet(staging_path).where(
         F.col(PARTITION).isin(days) | F.col(PARTITION).isNull())
     in_window = half_open("pickup_datetime", F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz"))
-    window_rows = staged.where(in_window)
     stats = staged.agg(F.count_if(in_window).alias("n"), F.count_if(F.col("pickup_datetime").isNull()).alias("nulls")
                        ).collect()[0]
     if stats["n"] == 0 or stats["nulls"]:
         raise DataQualityError(f"staged window: {stats['n']} rows, {stats['nulls']} null pickup times")
-    report = daily_trip_report(window_rows)
+    report = daily_trip_report(staged.where(F.col(PARTITION).isNotNull()))
     schema = StructType.fromDDL("taxi_type string, payment_type string, trip_count bigint, total_fare double, "
                                 "avg_fare double, trip_date date")
     create_if_absent(spark, report_path, schema, ["trip_date"])

@@ -115,11 +115,11 @@ def enrich_payment(trips: DataFrame, payments: DataFrame, null_key: int = 0, def
 
 def dedup_trips(unioned: DataFrame) -> DataFrame:
     """One row per (vendor, pickup time, pickup location, service): the
-    earliest dropoff, remaining ties broken by the other columns so the
-    survivor is deterministic; keyed by ``trip_id``."""
-    rest = [c for c in unioned.columns if c not in DEDUP_KEY and c != "dropoff_datetime"]
-    deduped = dedup_first(unioned, DEDUP_KEY, [F.col("dropoff_datetime").asc_nulls_last()]
-                          + [F.col(c).asc_nulls_last() for c in rest])
+    earliest dropoff, then the lowest total, remaining ties broken by the other
+    columns so the survivor is deterministic; keyed by ``trip_id``."""
+    order = ["dropoff_datetime", "total_amount"]
+    order += [c for c in unioned.columns if c not in DEDUP_KEY + order]
+    deduped = dedup_first(unioned, DEDUP_KEY, [F.col(c).asc_nulls_last() for c in order])
     return deduped.withColumn("trip_id", surrogate_key(*DEDUP_KEY))
 
 

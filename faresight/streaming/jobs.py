@@ -444,3 +444,31 @@ def stream_from_timestamp_job(spark: SparkSession, data_dir: str, start: str = "
     time, counting trips per 5-minute window and pickup location."""
     return stream_tumbling_pickup(spark, _topic(data_dir), scratch_path(spark, "stream_from_time"),
                                   start_published=start)
+
+
+# ------------------------------------------------------------ corrected windows
+
+def stream_corrected_revenue(spark: SparkSession, topic_path: str, root: str, **kw) -> DataFrame:
+    """Trips and revenue per hour and pickup location.  An hour is published
+    when the watermark passes its end; trips that come up to 30 minutes of
+    event time later correct it, and what comes after that is set aside in the
+    table ``dropped`` with its ``msg_id``."""
+    closes = window_start("event_time", 60) + F.expr("INTERVAL 1 HOUR")
+    on_time = F.coalesce(F.col("watermark") < closes, F.lit(True))
+    dropped = ~on_time & (F.col("watermark") >= closes + F.expr("INTERVAL 30 MINUTES"))
+    amount = F.when(~dropped, F.col("total_amount").cast("decimal(20,4)"))
+    revenue = windowed_sink("corrected_revenue", 60, ["PULocationID"], {
+        "on_time_trips": F.count_if(on_time), "corrections": F.count_if(~on_time & ~dropped),
+        "dropped_trips": F.count_if(dropped), "revenue": F.coalesce(F.sum(amount).cast("double"), F.lit(0.0))}, include_late=True)
+    aside = partitioned_append_sink("dropped", lambda s, df: df.select("msg_id", "event_time", "PULocationID", "total_amount"),
+                                    F.col("valid") & dropped)
+    paths = StreamPaths(root)
+    run_message_stream(spark, topic_path, paths, [revenue, aside], **kw)
+    return read_result(spark, paths.table("corrected_revenue"),
+                       "window_start timestamp_ntz, PULocationID int, on_time_trips bigint, corrections bigint, "
+                       "dropped_trips bigint, revenue double").drop("window_date")
+
+
+def stream_corrected_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly revenue per pickup location, corrected by late trips."""
+    return stream_corrected_revenue(spark, _topic(data_dir), scratch_path(spark, "stream_corrected"))
