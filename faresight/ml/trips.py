@@ -126,7 +126,8 @@ def daily_counts(yellow: DataFrame, start: str, end: str) -> DataFrame:
 def forecast_daily(history: DataFrame, horizon: int = 14, window: int = 28, z: float = 1.645,
                    last_day: str | None = None) -> DataFrame:
     """Forecast = level of the last ``window`` days times a weekday factor
-    (each weekday's mean over the last eight weeks, relative to their mean), with a normal interval from the spread of the
+    (each weekday's mean over the last eight weeks, relative to their mean, but at least half and at most
+    twice), with a normal interval from the spread of the
     last ``window`` days around their own fitted values.  Works on the daily
     table (one row per day)."""
     last = history.agg(F.max("day")).first()[0] if last_day is None else F.lit(last_day).cast("date")
@@ -141,7 +142,7 @@ def forecast_daily(history: DataFrame, horizon: int = 14, window: int = 28, z: f
     days = history.agg(F.lit(last).cast("date").alias("last")).select(
         F.explode(F.sequence(F.date_add("last", 1), F.date_add("last", horizon))).alias("forecast_date"))
     out = days.join(wk, F.dayofweek("forecast_date") == F.col("dow"), "left").withColumn(
-        "forecast", F.greatest(level * F.coalesce(F.col("factor"), F.lit(1.0)), F.lit(0.0)))
+        "forecast", level * F.least(F.greatest(F.coalesce(F.col("factor"), F.lit(1.0)), F.lit(0.5)), F.lit(2.0)))
     half = z * (spread or 0.0)
     return out.select("forecast_date", "forecast",
                       F.greatest(F.col("forecast") - half, F.lit(0.0)).alias("lower"),

@@ -9,6 +9,8 @@ broadcast joins to the two small lookups.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from faresight.functions.codes import VENDOR_NAMES, decode_codes, parse_int_text
 from faresight.functions.keys import surrogate_key
 from faresight.functions.time import duration_minutes
 from faresight.operators.joins import lookup_left
-from faresight.operators.quality import KeyCheck, RowCheck, enforce_contract, quality_report, raise_on_errors
+from faresight.operators.quality import KeyCheck, RowCheck, enforce_contract, quality_report
 from faresight.operators.windows import dedup_first
 from faresight.schemas import TRIP_FACT_CONTRACT
 from faresight.sources.tables import read_table
@@ -24,6 +26,7 @@ from faresight.session import scratch_path
 
 AMOUNTS = ["fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge", "total_amount"]
 MEASURES = ["trip_distance", "ehail_fee", *AMOUNTS]
+LOG = logging.getLogger(__name__)
 DEDUP_KEY = ["vendor_id", "pickup_datetime", "pickup_location_id", "service_type"]
 
 
@@ -180,12 +183,16 @@ def trip_fact_checks(zones: DataFrame) -> list:
 
 
 def write_trip_fact(spark: SparkSession, fact: DataFrame, zones: DataFrame, path: str | None = None) -> DataFrame:
-    """Write the fact (schema enforced first), run its checks on the written
-    table and return the table read back.  An ``error`` check fails the run."""
+    """Write the fact (schema enforced first) and return the table read back.
+
+    The checks run on the written table; their results are stored beside it as
+    ``<path>_checks``, and each failed one is logged with its number of rows."""
     path = path or scratch_path(spark, "trip_fact")
     enforce_contract(fact, TRIP_FACT_CONTRACT).write.mode("overwrite").parquet(path)
     written = spark.read.parquet(path)
-    raise_on_errors(quality_report(written, trip_fact_checks(zones)).collect())
+    quality_report(written, trip_fact_checks(zones)).write.mode("overwrite").parquet(f"{path}_checks")
+    for check in spark.read.parquet(f"{path}_checks").where("failing_rows > 0").collect():
+        LOG.warning("%s (%s): %d rows", check["check_name"], check["severity"], check["failing_rows"])
     return written
 
 

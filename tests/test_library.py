@@ -3,6 +3,8 @@
 import datetime as dt
 import json
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from faresight.functions import columns
@@ -90,6 +92,24 @@ def test_paged_api_reads_until_first_empty_page(spark, tmp_path):
     assert sorted(r["id"] for r in api.read_records(off, "id int", "docs").collect()) == [0, 100, 200]
 
 
+def test_only_errors_before_the_end_fail_a_load(spark):
+    def fetch(fails):  # a made-up API: three pages, an empty one, then page 1 again and errors
+        def page(number):
+            if number in fails or number > 5:
+                raise OSError("down")
+            return "[]" if number == 4 else json.dumps([{"id": number % 5, "at": None}] * 2)
+        return page
+
+    path = scratch_path(spark, "api")
+    for _ in range(2):
+        table = api.load_paged_api(spark, fetch([]), "id long, at string", path, at_once=2)
+        assert sorted(r.id for r in table.collect()) == [1, 1, 2, 2, 3, 3]
+    assert [tuple(r) for r in spark.read.parquet(f"{path}_load").collect()] == [(3, 6)]
+    with pytest.raises(OSError, match="page 2"):
+        api.load_paged_api(spark, fetch([2]), "id long, at string", path)
+    assert api.load_paged_api(spark, lambda page: "", "id long", path).count() == 0
+
+
 def test_csv_round_trip(spark, sf0001):
     y = spark.read.parquet(f"{sf0001}/yellow_trips.parquet")
     out = scratch_path(spark, "csv")

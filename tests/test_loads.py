@@ -183,3 +183,19 @@ def test_only_a_missing_table_counts_as_missing(spark, tmp_path):
     assert loads.table_exists(spark, str(tmp_path / "table"))
     with pytest.raises(Exception):
         loads.table_exists(spark, "nowhere://host/table")
+
+
+def test_interval_from_noon_to_noon_keeps_the_rows_around_it(spark, sf0001):
+    """Trips made up for the test, on both sides of both ends of the window."""
+    times = ["2024-03-01 09:00:00", "2024-03-01 13:00:00", "2024-03-02 10:00:00", "2024-03-02 15:00:00"]
+    g, y, p = (spark.read.parquet(f"{sf0001}/{t}.parquet") for t in ("green_trips", "yellow_trips", "payment_types"))
+    trip = y.where("VendorID is not null").limit(1).drop("tpep_pickup_datetime")
+    trips = trip.crossJoin(spark.createDataFrame([(t,) for t in times], "t string")
+                           .select(F.col("t").cast("timestamp_ntz").alias("tpep_pickup_datetime"))).select(*y.columns)
+    stg, rep = scratch_path(spark, "noon_stage"), scratch_path(spark, "noon_report")
+    load_jobs.run_interval(spark, g.limit(0), trips, p, "2024-03-01 00:00:00", "2024-03-03 00:00:00", stg, rep)
+    for batch in (trips, trips.where("tpep_pickup_datetime < '2024-03-02'")):
+        out = load_jobs.run_interval(spark, g.limit(0), batch, p, "2024-03-01 12:00:00", "2024-03-02 12:00:00", stg, rep)
+        left = sorted(r[0] for r in spark.read.parquet(stg).select(F.col("pickup_datetime").cast("string")).collect())
+        assert left == [t for t in times if batch is trips or t != times[2]]
+        assert {str(r.trip_date): r.trip_count for r in out.collect()} == {"2024-03-01": 2, "2024-03-02": len(left) - 2}

@@ -140,3 +140,13 @@ def test_payment_type_beats_the_most_frequent(spark, sf001, tmp_path):
     for codes, only in (("payment_type = 2", 2), ("payment_type = 0", None)):
         few = trips.classify_payment_type(yellow.where(codes), payments, str(tmp_path / "model"))
         assert [r[0] for r in few.select("predicted_payment_type").distinct().collect()] == [only]
+
+
+def test_daily_forecast_is_bounded_on_uneven_weeks(spark):
+    """Made-up counts with very busy Sundays and almost empty Mondays."""
+    from faresight.ml.trips import forecast_daily
+    days = spark.sql("select explode(sequence(date'2024-09-01', date'2024-12-31')) as day")
+    history = days.withColumn("trips", F.expr("case dayofweek(day) when 1 then 700 when 2 then 1 else 12 end"))
+    mean = history.orderBy(F.desc("day")).limit(28).agg(F.avg("trips")).first()[0]
+    for r in forecast_daily(history).collect():
+        assert mean / 2 <= r.forecast <= 2 * mean and r.lower <= r.forecast <= r.upper
