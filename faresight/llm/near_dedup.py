@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from faresight.llm.components import components
 from faresight.llm.shingles import SPREAD, mix, shingle_sets
-from faresight.llm.tables import bounded, with_fields
+from faresight.llm.tables import bounded, lean, with_fields
 from faresight.session import keep, passing_tables
 from faresight.sources.tables import read_table
 
@@ -196,9 +196,9 @@ def _left_apart(shared: DataFrame, comps: DataFrame, sets: DataFrame, percent: i
         F.xxhash64("bucket", "i", "j").alias("block"), "bucket", "node", "comp", "outside")
     needed = keep(rows.select("node").distinct(), "bucket_nodes")
     sketches = keep(sets.join(bounded(needed), "node", "left_semi")
-                    .mapInArrow(_sketches, "node binary, sketch binary, bands binary"), "sketches")
+                    .mapInArrow(lean(_sketches), "node binary, sketch binary, bands binary"), "sketches")
     return (blocks.join(sketches, "node").repartition("block").sortWithinPartitions("block")
-            .mapInArrow(_look_alikes(percent, most), "a binary, b binary"))
+            .mapInArrow(lean(_look_alikes(percent, most)), "a binary, b binary"))
 
 
 def _components_of_nodes(docs: DataFrame, signed: DataFrame, words: int, percent: int) -> DataFrame:
@@ -211,7 +211,7 @@ def _components_of_nodes(docs: DataFrame, signed: DataFrame, words: int, percent
 
     found = keep(shared.select("node").distinct().join(nodes, "node").select("first").distinct(), "candidates")
     texts = docs.join(bounded(found), F.col("key").eqNullSafe(F.col("first")), "left_semi").select("text")
-    sets = keep(texts.mapInArrow(_full_sets(words), "node binary, shingles array<long>").dropDuplicates(["node"]), "sets")
+    sets = keep(texts.mapInArrow(lean(_full_sets(words)), "node binary, shingles array<long>").dropDuplicates(["node"]), "sets")
 
     links = _confirmed(shared.where("node != centre").select(F.col("centre").alias("a"), F.col("node").alias("b")),
                        sets, percent)
@@ -240,7 +240,7 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", words:
     """
     docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     schema = with_fields(docs, ["key"], "n_shingles long, node binary, buckets array<long>")
-    signed = keep(docs.mapInArrow(_sign(words), schema), "signatures")
+    signed = keep(docs.mapInArrow(lean(_sign(words)), schema), "signatures")
     with passing_tables(docs.sparkSession):
         named = keep(_components_of_nodes(docs, signed, words, percent), "node_components", last=True)
     result = signed.select("key", "n_shingles", "node").join(named, "node", "left")
