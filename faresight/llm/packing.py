@@ -1,65 +1,77 @@
 """Pack documents into padded batches of a token budget.
 
-All documents of a batch are padded to the upper bound of their length bucket.
-Dynamic programming over the histogram of all lengths finds the bounds that
-waste the least padding.  Inside each bucket, documents then fill batches of as
-many rows as the budget allows.
-
-Lengths enter the histogram one by one up to 256 tokens and in steps of less
-than one percent above, so it stays small however long documents are; the
-bounds are lengths that occur.
+Lengths are numbers of tokens, counted with a tokenizer.  All documents of a
+batch are padded to the upper bound of their length bucket.  Dynamic programming
+over the histogram of all lengths finds the bounds that waste the least padding.
+Inside each bucket, documents then fill batches of as many rows as the budget
+allows.
+
+The histogram has one row for each length that occurs, so it grows with the
+longest document and not with their number.
 """
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import os
+from collections.abc import Iterator
+from itertools import accumulate
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from faresight.llm.tables import lean, with_fields
+from faresight.llm.token_files import END_ID, word_encoder
 from faresight.session import keep
 from faresight.sources.tables import read_table
 
 BUDGET = 65_536
 BUCKETS = 16
 SLICES = 1_024
+TEXTS = 500  # encoded at a time
 
 
-def best_bounds(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> list[int]:
+def best_bounds(lengths: list[int], counts: list[int], buckets: int) -> list[int]:
     """Upper bounds of at most ``buckets`` buckets with the least total padding.
 
     ``lengths`` are ascending.  Padding is the sum of bound times count; the
-    tokens themselves weigh the same whatever the bounds."""
+    tokens themselves weigh the same whatever the bounds.  If the last bucket
+    starts after the first j lengths, its cost is a line in the bound, steeper
+    for smaller j.  So the best j never falls as the bound grows, and one pass
+    over the lower hull of the lines finds it for every length."""
     n = len(lengths)
     if not n:
         return []
-    before = np.concatenate([[0], np.cumsum(counts.astype(np.float64))])
-    cost = np.concatenate([[0.0], lengths * before[1:]])  # one bucket for the first i lengths
+    before = [0, *accumulate(counts)]
+    cost = [0, *(size * rows for size, rows in zip(lengths, before[1:]))]  # one bucket for the first i lengths
     choices = []
     for _ in range(1, min(buckets, n)):
-        new, choice = cost.copy(), np.zeros(n + 1, dtype=np.int64)
-        for i in range(1, n + 1):
-            total = cost[:i] + lengths[i - 1] * (before[i] - before[:i])
-            choice[i] = total.argmin()
-            new[i] = total[choice[i]]
+        hull, at, new, choice = [], 0, [0], [0]
+        for i, size in enumerate(lengths, 1):
+            j = i - 1
+            while len(hull) > 1 and ((cost[j] - cost[hull[-2]]) * (before[hull[-1]] - before[hull[-2]])
+                                     <= (cost[hull[-1]] - cost[hull[-2]]) * (before[j] - before[hull[-2]])):
+                hull.pop()
+            hull.append(j)
+            at = min(at, len(hull) - 1)
+            while at + 1 < len(hull) and (cost[hull[at + 1]] - cost[hull[at]]
+                                          <= size * (before[hull[at + 1]] - before[hull[at]])):
+                at += 1
+            new.append(cost[hull[at]] + size * (before[i] - before[hull[at]]))
+            choice.append(hull[at])
         cost = new
         choices.append(choice)
     bounds, i = [], n
     for choice in reversed(choices):
-        bounds.append(int(lengths[i - 1]))
-        i = int(choice[i])
+        bounds.append(lengths[i - 1])
+        i = choice[i]
         if not i:
             break
     if i:
-        bounds.append(int(lengths[i - 1]))
+        bounds.append(lengths[i - 1])
     return bounds[::-1]
 
 
-def _cell(length: Column) -> Column:
-    """Lengths that share a cell differ by less than one in 128."""
-    width = F.pow(F.lit(2), F.greatest(F.floor(F.log2(F.greatest(length, F.lit(1)))) - 7, F.lit(0))).cast("bigint")
-    return F.floor(length / width) * width
-
-
 def pack(docs: DataFrame, length: str, key: str, budget: int = BUDGET, buckets: int = BUCKETS) -> DataFrame:
     """``docs`` with the columns bucket, padded_length, batch and place.
 
@@ -69,9 +81,8 @@ def pack(docs: DataFrame, length: str, key: str, budget: int = BUDGET, buckets:
     as 0.  Rows are ordered by length and key inside slices of each bucket, so
     repeated rows may change places."""
     size = F.coalesce(F.col(length).cast("bigint"), F.lit(0))
-    cells = docs.select(size.alias("size")).groupBy("size").count().groupBy(_cell(F.col("size")).alias("cell")).agg(
-        F.max("size").alias("size"), F.sum("count").alias("n")).orderBy("size").collect()
-    bounds = best_bounds(np.array([r["size"] for r in cells], dtype=np.int64), np.array([r["n"] for r in cells]), buckets)
+    sizes = docs.groupBy(size.alias("size")).count().orderBy("size").collect()
+    bounds = best_bounds([r["size"] for r in sizes], [r["count"] for r in sizes], buckets)
     if not bounds:
         return docs.select("*", *(F.lit(0).cast(kind).alias(name) for name, kind in
                                   (("bucket", "int"), ("padded_length", "bigint"), ("batch", "bigint"), ("place", "int"))))
@@ -91,12 +102,34 @@ def pack(docs: DataFrame, length: str, key: str, budget: int = BUDGET, buckets:
                        (F.col("nth") % fits).cast("int").alias("place"))
 
 
-def token_count(text: Column) -> Column:
-    """Words, numbers and marks in a text: a count of tokens that needs no vocabulary."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"[\p{L}\p{M}]++|\p{N}++|[^\s\p{L}\p{M}\p{N}]")), F.lit(0))
+def _count(tokenizer: str):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = word_encoder(tokenizer)
+        for batch in batches:
+            for start in range(0, batch.num_rows, TEXTS):
+                part = batch.slice(start, TEXTS)
+                _, counts = encoder.encode(part["text"], END_ID)
+                yield pa.record_batch([part["key"], pa.array(counts, pa.int64())], names=["key", "n_tokens"])
+    return run
+
+
+def token_counts(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``key`` and n_tokens of each text: its tokens and one for the end.
+
+    ``tokenizer`` is the path of a word-level ``tokenizers`` file that every
+    machine can read.  A null text counts as empty."""
+    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    return rows.mapInArrow(lean(_count(tokenizer)), with_fields(rows, ["key"], "n_tokens long")).withColumnRenamed("key", key)
+
+
+def pack_texts(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    """A batch for each text (doc_id, text), by its number of tokens.
+
+    ``tokenizer`` defaults to ``word_bpe_49k.json`` in $TOKENIZER_DIR."""
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return pack(keep(token_counts(docs, tokenizer), "token_counts"), "n_tokens", "doc_id")
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """A batch for each text of the ``documents`` table."""
-    docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
-    return pack(docs.select("doc_id", token_count(F.col("text")).alias("n_tokens")), "n_tokens", "doc_id")
+    return pack_texts(read_table(spark, data_dir, "documents", ["doc_id", "text"]))

@@ -10,10 +10,11 @@ import numpy as np
 import pytest
 from odd_rows import documents, odd_texts
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from faresight.llm import simple8b
-from faresight.llm.packing import best_bounds, pack
+from faresight.llm.packing import best_bounds, pack, pack_texts
 from faresight.llm.token_files import read_token_files, write_token_files
 from faresight.llm.warc import LoserTree, capture_history, read_archives, write_archives
 from faresight.session import scratch_path
@@ -29,15 +30,18 @@ def test_simple8b_round_trip():
             assert (simple8b.decode(words, offsets, size) == values).all()
 
 
-def test_token_files_hold_the_tokenizers_ids(spark):
-    from tokenizers import Tokenizer
-
+@pytest.fixture
+def vocabulary():
     path = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
     if not os.path.exists(path):
         pytest.skip("no tokenizer file")
+    return path
+
+
+def test_token_files_hold_the_tokenizers_ids(spark, vocabulary):
     texts = odd_texts() + [(300, "Don't; it's ÉCLAIR x  İstanbul ΟΔΟΣ 你好 é \x1c ﬁ"), (301, "a​b")]
-    got = read_token_files(write_token_files(documents(spark, texts), scratch_path(spark, "ids"), path)).collect()
-    tokenizer, want = Tokenizer.from_file(path), []
+    got = read_token_files(write_token_files(documents(spark, texts), scratch_path(spark, "ids"), vocabulary)).collect()
+    tokenizer, want = Tokenizer.from_file(vocabulary), []
     for key, text in texts:
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids + [2]
         want.append((key, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes())))
@@ -80,7 +84,7 @@ def test_best_bounds_match_all_choices():
         counts, buckets = [rng.randint(1, 9) for _ in lengths], rng.randint(1, 5)
         cost = lambda bounds: sum(c * min(b for b in bounds if b >= n) for n, c in zip(lengths, counts))
         best = min(cost((*some, lengths[-1])) for k in range(buckets) for some in combinations(lengths[:-1], min(k, len(lengths) - 1)))
-        bounds = best_bounds(np.array(lengths), np.array(counts), buckets)
+        bounds = best_bounds(lengths, counts, buckets)
         assert len(bounds) <= buckets and cost(bounds) == best
 
 
@@ -99,7 +103,16 @@ def test_batches_keep_to_the_budget(spark):
     assert pack(spark.createDataFrame([], "doc_id long, size long"), "size", "doc_id").collect() == []
 
 
-def test_pipeline_keeps_the_columns_until_packing(spark, sf0001):
+def test_batches_hold_no_more_tokens_than_their_budget(spark, vocabulary):
+    tokenizer = Tokenizer.from_file(vocabulary)
+    texts = [(i, t) for i, t in odd_texts() if i is not None] + [(900, "漢字" * 40), (901, "a,b;c!" * 30)]
+    got = pack_texts(documents(spark, texts), vocabulary).collect()
+    count = lambda text: len(tokenizer.encode(text or "", add_special_tokens=False).ids) + 1
+    assert Counter((r.doc_id, r.n_tokens) for r in got) == Counter((i, count(t)) for i, t in texts)
+    assert all(r.n_tokens <= r.padded_length for r in got)
+
+
+def test_pipeline_keeps_the_columns_until_packing(spark, sf0001, vocabulary):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
     name, stage = corpus_pipeline.STAGES[1]
     assert stage(spark, docs, sf0001).schema.names == docs.columns
