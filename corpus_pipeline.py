@@ -19,7 +19,7 @@ from faresight.llm.decontaminate import without_contaminated
 from faresight.llm.language import held_out, train_network, with_known_language
 from faresight.llm.line_templates import drop_recurring_lines
 from faresight.llm.near_dedup import without_near_copies
-from faresight.llm.packing import pack, token_count
+from faresight.llm.packing import pack_texts
 from faresight.session import keep
 from faresight.sources.tables import read_table
 
@@ -42,7 +42,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def packing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    return pack(docs.select("doc_id", token_count(F.col("text")).alias("n_tokens")), "n_tokens", "doc_id")
+    return pack_texts(docs)
 
 
 STAGES = [("language", language), ("lines", lines), ("near_duplicates", near_duplicates),
