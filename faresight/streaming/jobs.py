@@ -94,7 +94,12 @@ def _prior_max(spark: SparkSession, paths: StreamPaths, batch_id: int):
     return spark.read.parquet(paths.state).where(F.col("batch_id") < batch_id).agg(F.max("max_event_time")).collect()[0][0]
 
 
-def _overwrite(df: DataFrame, path: str, partition_by: list[str]) -> None:
+def latest_event_time(spark: SparkSession, paths: StreamPaths, batch_id: int):
+    """The largest event time of all messages up to this batch, or None."""
+    return _prior_max(spark, paths, batch_id + 1)
+
+
+def partitioned_overwrite(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Replace exactly the partitions ``df`` covers."""
     (clustered_for_write(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
@@ -106,12 +111,12 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, paths: S
     prior = _prior_max(spark, paths, batch_id)
     classified = classify_messages(batch, prior, delay_seconds).select(*LOG_COLUMNS).withColumns(
         {"event_date": F.to_date("event_time"), "batch_id": F.lit(batch_id).cast("bigint")})
-    _overwrite(classified, paths.log, ["event_date", "batch_id"])
+    partitioned_overwrite(classified, paths.log, ["event_date", "batch_id"])
     logged = spark.read.parquet(paths.log).where(F.col("batch_id") == batch_id)
     new_max = logged.agg(F.max("event_time")).collect()[0][0]
     top = max([t for t in (prior, new_max) if t is not None], default=None)
     state = spark.createDataFrame([(batch_id, top)], "batch_id bigint, max_event_time timestamp_ntz")
-    _overwrite(state, paths.state, ["batch_id"])
+    partitioned_overwrite(state, paths.state, ["batch_id"])
     batch.unpersist()
     for sink in sinks:
         sink(spark, logged, batch_id, paths)
@@ -172,7 +177,7 @@ def windowed_sink(name: str, minutes: int, keys: list[str], aggs: dict, slide_mi
         fresh = result_rows(events).where(F.col("window_date").isin(touched))
         stage = scratch_path(spark, f"{name}_stage")
         fresh.write.parquet(stage)
-        _overwrite(spark.read.parquet(stage), paths.table(name), ["window_date"])
+        partitioned_overwrite(spark.read.parquet(stage), paths.table(name), ["window_date"])
 
     return sink
 
@@ -213,7 +218,7 @@ def session_sink(name: str, gap_minutes: int = 5, key: str = "PULocationID"):
         sessions = kept.unionByName(sessionize(events, key, gap_minutes))
         stage = scratch_path(spark, f"{name}_stage")
         sessions.write.parquet(stage)
-        _overwrite(spark.read.parquet(stage), paths.table(name), [key])
+        partitioned_overwrite(spark.read.parquet(stage), paths.table(name), [key])
         cutoffs.unpersist()
         first_new.unpersist()
 
@@ -236,7 +241,7 @@ def partitioned_append_sink(name: str, select, where=None):
 
     def sink(spark: SparkSession, batch_log: DataFrame, batch_id: int, paths: StreamPaths) -> None:
         rows = batch_log if where is None else batch_log.where(where)
-        _overwrite(select(spark, rows).withColumn("batch_id", F.lit(batch_id).cast("bigint")), paths.table(name),
+        partitioned_overwrite(select(spark, rows).withColumn("batch_id", F.lit(batch_id).cast("bigint")), paths.table(name),
                    ["batch_id"])
 
     return sink
