@@ -1,9 +1,13 @@
 """Drop lines whose template recurs across documents.
 
-Lines are sorted into a tree of fixed depth: by their number of tokens, then by
-their first ``LEAD`` tokens, and at the leaf by what remains.  On every level
-tokens with a digit, links and addresses are variable fields, so lines that
-differ only there share a leaf: a template.
+Tokens with a digit, links and addresses are variable fields wherever they stand, so
+lines that differ only there share a template.  Fields that are plain words are found
+in a tree of fixed depth: lines are sorted by their number of tokens, then by their
+first ``LEAD`` tokens.  Where more than half of a branch's lines have the same token
+in a place, that token is fixed; all other places are fields.  If at least ``FIXED``
+of a branch's tokens are fixed, they are a template for all lines that have them, so
+``Posted by Anna in Sports section today`` shares one with other names and sections.
+With fewer fixed tokens, lines that only begin alike would pass for boilerplate.
 
 A template recurs if at least ``documents`` unlike documents hold it.  Near copies
 of one text count as one document, however many they are: each document with a
@@ -25,22 +29,45 @@ from faresight.llm.tables import bounded
 from faresight.session import keep
 from faresight.sources.tables import read_table
 
-LEAD = 3
+LEAD = 2
+FIXED = 2 / 3
+FEWEST = 6  # tokens of a line with fields that are plain words
 VARIABLE = r"\d|://|@"
+FIELD = "<*>"
 BLANKS = " \t\r\x0b\x0c"
 PASSAGE_WORDS = 50
 BINS = 32
 SIMILAR = 0.65
 
 
-def template(line: Column) -> Column:
-    """A number for the line's leaf in the tree; null for a blank line."""
+def _tokens(line: Column) -> Column:
+    """The line's tokens, with one sign for those that are variable wherever they stand."""
     tokens = F.split(F.trim(line, F.lit(BLANKS)), r"\s+")
-    fixed = F.transform(tokens, lambda t: F.when(t.rlike(VARIABLE), "<*>").otherwise(t))
-    tokens = F.when(line.rlike(VARIABLE), fixed).otherwise(tokens)  # few lines have a field to look for
-    leaf = F.transform(F.array(tokens), lambda t: F.xxhash64(
-        F.size(t), F.slice(t, 1, LEAD), F.slice(t, F.lit(LEAD + 1), F.greatest(F.size(t) - LEAD, F.lit(0)))))[0]
-    return F.when(line.rlike(r"\S"), leaf)
+    fixed = F.transform(tokens, lambda t: F.when(t.rlike(VARIABLE), FIELD).otherwise(t))
+    return F.when(line.rlike(VARIABLE), fixed).otherwise(tokens)  # few lines have a field to look for
+
+
+def template(line: Column) -> Column:
+    """A number for the line's template; null for a blank line."""
+    return F.when(line.rlike(r"\S"), F.xxhash64(_tokens(line)))
+
+
+def _worded(docs: DataFrame, name: Column, text: str, documents: int) -> DataFrame:
+    """(doc, name, pos, leaf) of lines whose template has fields that are plain words."""
+    lines = docs.select(F.xxhash64(text).alias("doc"), name.alias("name"), F.posexplode(F.split(F.col(text), "\n", -1)).alias("pos", "line"))
+    lines = lines.select("doc", "name", "pos", _tokens(F.col("line")).alias("tokens")).where(F.size("tokens") >= FEWEST)
+    lines = lines.withColumn("branch", F.xxhash64(F.size("tokens"), F.slice("tokens", 1, LEAD)))
+    busy = keep(lines.groupBy("branch").agg(F.count("*").alias("n_lines")).where(F.col("n_lines") >= documents), "busy_branches")
+
+    values = lines.join(bounded(busy), "branch").select("branch", "n_lines", F.size("tokens").alias("size"), F.posexplode("tokens").alias("at", "token"))
+    values = values.groupBy("branch", "n_lines", "size", "at", F.xxhash64("token").alias("token"), (F.col("token") == FIELD).alias("open")).count()
+    fixed = values.where((2 * F.col("count") > F.col("n_lines")) & ~F.col("open")).groupBy("branch", "size").agg(
+        F.collect_list(F.struct("at", "token")).alias("fixed"))
+    shapes = fixed.where((F.size("fixed") >= FIXED * F.col("size")) & (F.size("fixed") < F.col("size")))
+    shapes = keep(shapes.select("branch", "fixed"), "branch_templates")
+    same = F.forall("fixed", lambda f: F.xxhash64(F.get("tokens", f["at"])) == f["token"])
+    return keep(lines.join(bounded(shapes), "branch").where(same).select(
+        "doc", "name", "pos", F.xxhash64(F.lit("branch"), "branch").alias("leaf")), "worded_lines")
 
 
 def _followed(texts: DataFrame) -> DataFrame:
@@ -60,10 +87,9 @@ def _followed(texts: DataFrame) -> DataFrame:
     return keep(tried.where(alike).groupBy("doc").agg(F.min("head").alias("root")), "near_copies")
 
 
-def _shared(docs: DataFrame, text: str, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Templates (leaf, n, first) that n > 1 unlike documents hold, the first being
-    ``first``, and the documents (doc, root) that are near copies of another."""
-    places = lines.select("doc", F.explode("lines.leaf").alias("leaf"))
+def _shared(docs: DataFrame, text: str, places: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Of the places (doc, leaf): templates (leaf, n, first) that n > 1 unlike documents
+    hold, the first being ``first``, and the documents (doc, root) that are near copies of another."""
     several = keep(places.groupBy("leaf").agg(F.min("doc").alias("a"), F.max("doc").alias("b")).where("a < b").select("leaf"), "shared_templates")
     held = keep(places.join(bounded(several), "leaf", "left_semi").distinct(), "template_holders")
     holders = keep(held.select("doc").distinct(), "holders")
@@ -85,11 +111,13 @@ def drop_recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text
         template(line).alias("leaf"), F.size(F.split(F.trim(line, F.lit(BLANKS)), r"\s+")).alias("words"), i.alias("pos")))
     lines = keep(docs.where(F.col(text).isNotNull()).select(F.xxhash64(text).alias("doc"), doc.alias("name"), F.filter(
         split, lambda line: line["leaf"].isNotNull()).alias("lines")), "line_templates")
-    shared, followed = _shared(docs, text, lines)
+    worded = _worded(docs.where(F.col(text).isNotNull()), doc, text, documents)
+    shared, followed = _shared(docs, text, lines.select("doc", F.explode("lines.leaf").alias("leaf")).union(worded.select("doc", "leaf")))
     found = lines.select("doc", "name", F.posexplode("lines").alias("nth", "line")).select("doc", "name", "nth", "line.*").join(bounded(shared), "leaf")
     found = keep(found.join(bounded(followed), "doc", "left").where(
         (F.col("n") >= documents) | (F.coalesce("root", "doc") != F.col("first"))), "found_lines")
-    often = found.where(F.col("n") >= documents).select("name", "pos")
+    often = found.where(F.col("n") >= documents).select("name", "pos").union(
+        worded.join(bounded(shared.where(F.col("n") >= documents)), "leaf").select("name", "pos"))
     run = F.col("nth") - F.row_number().over(Window.partitionBy("name", "first").orderBy("nth"))
     runs = found.where(F.col("n") < documents).withColumn("run", run).groupBy("name", "first", "run").agg(
         F.sum("words").alias("words"), F.collect_list("pos").alias("pos"))

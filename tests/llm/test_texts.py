@@ -98,7 +98,8 @@ def test_randomness_tells_keys_from_words(spark):
 
 
 def test_recurring_lines_go_and_copies_stay(spark):
-    own = lambda i, k: f"own line {'abcdefghijklmnopqrst'[i]} {'xyz'[k]} of this text"
+    lines = prose(random.Random(4), 24, 7)
+    own = lambda i, k: lines[2 * i + k]
     docs = [(i, f"{own(i, 0)}\nVisited {i} times on 2024-01-0{i % 9}\n\n{own(i, 1)}") for i in range(12)]
     copies = [(100 + i, "one text\nthat many have\ncopied whole") for i in range(30)]
     odd = [(200, None), (201, ""), (201, ""), (None, "Visited 5 times on x9")]
@@ -134,6 +135,19 @@ def test_recurring_passages_go_whole(spark):
     assert {(r.doc_id, r.text) for r in drop_recurring_lines(documents(spark, docs)).collect()} == want
 
 
+def test_fields_that_are_plain_words(spark):
+    rng = random.Random(3)
+    names, topics = ["Anna", "Omar", "Li", "Eva", "Tom"], ["Sports", "Travel", "Food", "Money"]
+    posted = lambda i: f"Posted by {names[i % 5]} in {topics[i // 5 % 4]} section today"
+    alike = lambda i: "It was a " + " ".join(prose(rng, 1, 5))  # begins alike, but is no template
+    docs = [(i, "\n".join([*prose(rng, 3), posted(i), alike(i)])) for i in range(19)]
+    few = [(100 + i, "\n".join([*prose(rng, 3), f"Filed under {names[i % 5]} by the night desk"])) for i in range(9)]
+    repeats = [(200, "\n".join(f"Filed for {'abcdefghijklmnopqrst'[k]} by the day desk" for k in range(20)))]
+    got = {r.doc_id: r.text for r in drop_recurring_lines(documents(spark, docs + few + repeats)).collect()}
+    without = lambda text: "\n".join(line for line in text.split("\n") if not line.startswith("Posted by"))
+    assert got == {i: without(t) for i, t in docs + few + repeats}
+
+
 def test_long_passages_stay_in_one_of_a_few_documents(spark):
     rng = random.Random(2)
     for shared in (prose(rng, 1, 60), prose(rng, 6, 10)):
