@@ -10,11 +10,13 @@ tests ask whether its characters could be random draws from that alphabet:
 - runs: do high and low characters alternate as often as chance has it?
 - serial correlation: does a character say anything about the next one?
 
-The smallest p-value, times three, is the string's.  Among strings of similar
-length (powers of the square root of two), the Benjamini-Hochberg procedure then
-decides which p-values are too small to be chance, so that at most a share
-``false_rate`` of the strings dismissed as ordinary text were random.  All
-others are reported as ``random``.
+The smallest p-value, times three, is the string's; below ``CHANCE`` it is no random
+string.  Long words and names may pass these tests too, so what passes is held against
+ordinary text: does it repeat characters less often than words do, or go from letters
+to digits and capitals more often than names do?  Among strings of similar length
+(powers of the square root of two), the Benjamini-Hochberg procedure then decides which
+of these p-values are too small for ordinary text, so that at most a share
+``false_rate`` of the strings reported as ``random`` is expected to be ordinary.
 
 Everything is expressed in SQL functions.
 """
@@ -40,6 +42,13 @@ ALPHABETS = [(r"^[0-9a-f]+$", DIGITS + "abcdef"), (r"^[0-9A-F]+$", DIGITS + "ABC
 BASE64 = UPPER + LOWER + DIGITS + "+/"
 STEPS = 8  # p-values are compared by steps of a factor 10 ** (1 / STEPS)
 
+CHANCE = 0.05
+
+# Ordinary text: how often two of its characters are equal, how often three are, and how
+# often a digit or a new capital follows in names such as readHttp2Frame.
+SAME_TWO, SAME_THREE, SWITCH = 0.065, 0.0055, 0.2
+SWITCHES = r"(?<=[a-z])[A-Z0-9]|(?<=[A-Z])[0-9]|(?<=[0-9])[A-Za-z]"
+
 SPAN = "struct<start: int, kind: int, end: int, value: string>"
 
 
@@ -119,8 +128,23 @@ def randomness(value: Column) -> Column:
                                                lambda codes: tests(codes, F.length(letters).cast("double"))))
 
 
-def _dismissed(tested: DataFrame, false_rate: float) -> dict[int, int]:
-    """For each length class the least step of small p-values that are no chance.
+def ordinariness(value: Column) -> Column:
+    """Chance that ordinary text looks as random as ``value``; signs don't count."""
+    def test(plain: Column) -> Column:
+        n = F.length(plain).cast("double")
+        letters = F.split(plain, "")
+        pairs = _total(F.array_distinct(letters), lambda d: _let(
+            F.size(F.filter(letters, lambda x: x == d)).cast("double"), lambda c: c * (c - 1) / 2))
+        spread = n * (n - 1) / 2 * SAME_TWO * (1 - SAME_TWO) + n * (n - 1) * (n - 2) * (SAME_THREE - SAME_TWO ** 2)
+        few_pairs = _tail((n * (n - 1) / 2 * SAME_TWO - pairs) / F.sqrt(spread))
+        switches = F.regexp_count(plain, F.lit(SWITCHES)) - (n - 1) * SWITCH
+        many_switches = _tail(switches / F.sqrt((n - 1) * SWITCH * (1 - SWITCH)))
+        return F.when(n > 2, F.least(F.lit(1.0), 2 * F.least(few_pairs, many_switches))).otherwise(1.0)
+    return _let(F.regexp_replace(value, "[^A-Za-z0-9]", ""), test)
+
+
+def _discoveries(tested: DataFrame, false_rate: float) -> dict[int, int]:
+    """For each length class the least step of p-values too small for ordinary text.
 
     One row for each class and step is all that leaves the tasks."""
     counts = tested.groupBy("class", "step").count()
@@ -148,11 +172,12 @@ def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", false
     tested = keep(found.withColumn("runs", other).select("key", "known", F.transform("runs", lambda r: F.struct(
         r["start"].alias("start"), r["kind"].alias("kind"), r["end"].alias("end"),
         F.floor(2 * F.log2(r["end"] - r["start"])).cast("int").alias("class"),
-        F.floor(-STEPS * F.log10(F.greatest(randomness(r["value"]), F.lit(1e-30)))).cast("int").alias("step"))).alias("runs")),
+        F.when(randomness(r["value"]) >= CHANCE, F.floor(-STEPS * F.log10(F.greatest(ordinariness(r["value"]), F.lit(1e-30)))))
+        .otherwise(0).cast("int").alias("step"))).alias("runs")),
         "tested_strings")
-    limits = _dismissed(tested.select(F.inline("runs")), false_rate)
-    limit = F.create_map(*[F.lit(x) for pair in limits.items() for x in pair]) if limits else None
-    random = F.filter("runs", lambda r: F.coalesce(r["step"] < limit[r["class"]], F.lit(True))) if limits else F.col("runs")
+    limits = _discoveries(tested.select(F.inline("runs")), false_rate)
+    limit = F.create_map(*[F.lit(x) for pair in (limits or {-1: 0}).items() for x in pair])
+    random = F.filter("runs", lambda r: F.coalesce(r["step"] >= limit[r["class"]], F.lit(False)))
 
     place = lambda spans: F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end")))
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(

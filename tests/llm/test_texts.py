@@ -108,6 +108,19 @@ def test_recurring_lines_go_and_copies_stay(spark):
     assert got == want
 
 
+def test_few_reported_keys_are_ordinary(spark):
+    # Keys made up for this test, among long words and names.
+    rng, letters = random.Random(6), "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    parts = ["keit", "lich", "schen", "ver", "stand", "read", "ing", "tion", "able", "frame", "count", "under", "over", "list", "name"]
+    long = lambda: [rng.choice(parts) for _ in range(rng.randrange(5, 9))]
+    names = ["".join(long()) for _ in range(1_500)] + ["".join(p.title() for p in long()) for _ in range(500)] + ["_".join(long()) for _ in range(500)]
+    keys = ["".join(rng.choices(letters, k=rng.choice([32, 40, 64]))) for _ in range(200)]
+    rows = find_secrets(documents(spark, list(enumerate(f"see {v} here" for v in keys + names)))).where("spans like '%random%'").collect()
+    found = [r.doc_id for r in rows]
+    assert sum(i < 200 for i in found) > 150
+    assert sum(i >= 200 for i in found) <= 0.05 * len(found)
+
+
 def prose(rng, lines, size=12):
     return [" ".join("".join(rng.choices("abcdefghij", k=5)) for _ in range(size)) for _ in range(lines)]
 
