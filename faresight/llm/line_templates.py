@@ -47,25 +47,29 @@ def _tokens(line: Column) -> Column:
     return F.when(line.rlike(VARIABLE), fixed).otherwise(tokens)  # few lines have a field to look for
 
 
-def template(line: Column) -> Column:
-    """A number for the line's template; null for a blank line."""
-    return F.when(line.rlike(r"\S"), F.xxhash64(_tokens(line)))
+def _lines(text: str) -> Column:
+    """The text's lines that are not blank: leaf (a number for the template), words,
+    pos and, for lines that may have fields that are plain words, numbers of the tokens."""
+    def numbered(line: Column, pos: Column) -> Column:
+        return F.transform(F.array(_tokens(line)), lambda t: F.struct(
+            F.when(line.rlike(r"\S"), F.xxhash64(t)).alias("leaf"), F.size(t).alias("words"), pos.alias("pos"),
+            F.when(F.size(t) >= FEWEST, F.transform(t, lambda x: F.hash(x))).alias("tokens")))[0]
+    return F.filter(F.transform(F.split(F.col(text), "\n", -1), numbered), lambda line: line["leaf"].isNotNull())
 
 
-def _worded(docs: DataFrame, name: Column, text: str, documents: int) -> DataFrame:
+def _worded(texts: DataFrame, documents: int) -> DataFrame:
     """(doc, name, pos, leaf) of lines whose template has fields that are plain words."""
-    lines = docs.select(F.xxhash64(text).alias("doc"), name.alias("name"), F.posexplode(F.split(F.col(text), "\n", -1)).alias("pos", "line"))
-    lines = lines.select("doc", "name", "pos", _tokens(F.col("line")).alias("tokens")).where(F.size("tokens") >= FEWEST)
-    lines = lines.withColumn("branch", F.xxhash64(F.size("tokens"), F.slice("tokens", 1, LEAD)))
+    lines = texts.select("doc", "name", F.inline("lines")).where("tokens is not null")
+    lines = lines.withColumn("branch", F.xxhash64("words", F.slice("tokens", 1, LEAD)))
     busy = keep(lines.groupBy("branch").agg(F.count("*").alias("n_lines")).where(F.col("n_lines") >= documents), "busy_branches")
 
-    values = lines.join(bounded(busy), "branch").select("branch", "n_lines", F.size("tokens").alias("size"), F.posexplode("tokens").alias("at", "token"))
-    values = values.groupBy("branch", "n_lines", "size", "at", F.xxhash64("token").alias("token"), (F.col("token") == FIELD).alias("open")).count()
-    fixed = values.where((2 * F.col("count") > F.col("n_lines")) & ~F.col("open")).groupBy("branch", "size").agg(
+    values = lines.join(bounded(busy), "branch").select("branch", "n_lines", F.col("words").alias("size"), F.posexplode("tokens").alias("at", "token"))
+    values = values.groupBy("branch", "n_lines", "size", "at", "token").count()
+    fixed = values.where((2 * F.col("count") > F.col("n_lines")) & (F.col("token") != F.hash(F.lit(FIELD)))).groupBy("branch", "size").agg(
         F.collect_list(F.struct("at", "token")).alias("fixed"))
     shapes = fixed.where((F.size("fixed") >= FIXED * F.col("size")) & (F.size("fixed") < F.col("size")))
     shapes = keep(shapes.select("branch", "fixed"), "branch_templates")
-    same = F.forall("fixed", lambda f: F.xxhash64(F.get("tokens", f["at"])) == f["token"])
+    same = F.forall("fixed", lambda f: F.get("tokens", f["at"]) == f["token"])
     return keep(lines.join(bounded(shapes), "branch").where(same).select(
         "doc", "name", "pos", F.xxhash64(F.lit("branch"), "branch").alias("leaf")), "worded_lines")
 
@@ -107,11 +111,9 @@ def drop_recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text
     documents that lose all their lines stay.  Equal texts are one document.
     """
     doc = F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("sum"))
-    split = F.transform(F.split(F.col(text), "\n", -1), lambda line, i: F.struct(
-        template(line).alias("leaf"), F.size(F.split(F.trim(line, F.lit(BLANKS)), r"\s+")).alias("words"), i.alias("pos")))
-    lines = keep(docs.where(F.col(text).isNotNull()).select(F.xxhash64(text).alias("doc"), doc.alias("name"), F.filter(
-        split, lambda line: line["leaf"].isNotNull()).alias("lines")), "line_templates")
-    worded = _worded(docs.where(F.col(text).isNotNull()), doc, text, documents)
+    lines = keep(docs.where(F.col(text).isNotNull()).select(
+        F.xxhash64(text).alias("doc"), doc.alias("name"), _lines(text).alias("lines")), "line_templates")
+    worded = _worded(lines, documents)
     shared, followed = _shared(docs, text, lines.select("doc", F.explode("lines.leaf").alias("leaf")).union(worded.select("doc", "leaf")))
     found = lines.select("doc", "name", F.posexplode("lines").alias("nth", "line")).select("doc", "name", "nth", "line.*").join(bounded(shared), "leaf")
     found = keep(found.join(bounded(followed), "doc", "left").where(
