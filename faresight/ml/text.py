@@ -3,15 +3,18 @@ classifier, k-means clusters of embeddings, and passage retrieval."""
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faresight.ml.clusters import packed, placed, stable_centers
 from faresight.ml.common import split_flag
+from faresight.session import keep
 from faresight.sources.tables import read_table, spread
 
 
@@ -50,34 +53,6 @@ def classify_document_quality_job(spark: SparkSession, data_dir: str) -> DataFra
     return scores
 
 
-def _sq_dist(vec: Column, center: list[float]) -> Column:
-    c = F.array(*[F.lit(float(x)) for x in center])
-    return F.aggregate(F.zip_with(vec, c, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, x: acc + x)
-
-
-def _assign(vectors: DataFrame, centers: list[list[float]], col: str = "vec") -> DataFrame:
-    """Nearest center per vector (ties to the smaller id); centers are a
-    k-by-dimension literal, so each task computes distances locally."""
-    d = F.array(*[_sq_dist(F.col(col), c) for c in centers])
-    return vectors.withColumn("cluster", (F.array_position(d, F.array_min(d)) - 1).cast("int"))
-
-
-def _centers(assigned: DataFrame, old: list[list[float]], col: str = "vec") -> list[list[float]]:
-    """Mean vector per cluster (a partial-then-final aggregate per
-    dimension; at most k rows reach the driver).  A cluster that lost all its
-    vectors starts anew at one of those farthest from their centers."""
-    dim = assigned.select(F.size(col)).first()[0]
-    means = assigned.groupBy("cluster").agg(*[F.avg(F.col(col)[i]).alias(f"m{i}") for i in range(dim)]).collect()
-    out = {r["cluster"]: [r[f"m{i}"] for i in range(dim)] for r in means}
-    empty = [c for c in range(len(old)) if c not in out]
-    if empty:
-        center = F.element_at(F.array(*[F.array(*map(F.lit, c)) for c in old]), F.col("cluster") + 1)
-        apart = F.aggregate(F.zip_with(col, center, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda s, x: s + x)
-        far = assigned.select(col, apart.alias("apart")).distinct().orderBy(F.desc("apart"), col).limit(len(empty)).collect()
-        out |= {c: list(r[0]) for c, r in zip(empty, far)}
-    return [out[c] for c in sorted(out)]
-
-
 def cluster_vectors(df: DataFrame, k: int = 8, id_col: str = "vec_id", vec_col: str = "embedding",
                     max_rounds: int = 1_000, seed: int = 11) -> DataFrame:
     """k-means: MLlib's k-means|| start and iterations, then Lloyd rounds
@@ -85,7 +60,7 @@ def cluster_vectors(df: DataFrame, k: int = 8, id_col: str = "vec_id", vec_col:
     the cluster of its nearest mean.  Rows whose vector is null, holds a
     null or NaN, or differs in length from the common one get a null
     cluster."""
-    rows = df.select(id_col, F.col(vec_col).cast("array<double>").alias("vec"))
+    rows = df.select(F.col(id_col).alias("id"), F.col(vec_col).cast("array<double>").alias("vec"))
     # vectors with a null, a null element or another length cannot be placed
     dim = (rows.where(F.col("vec").isNotNull()).groupBy(F.size("vec").alias("d")).count()
            .orderBy(F.col("count").desc(), F.col("d").asc()).first())
@@ -93,30 +68,19 @@ def cluster_vectors(df: DataFrame, k: int = 8, id_col: str = "vec_id", vec_col:
         return df.select(id_col, F.lit(None).cast("int").alias("cluster"))
     complete = (F.col("vec").isNotNull() & (F.size("vec") == dim["d"])
                 & F.forall("vec", lambda x: x.isNotNull() & ~F.isnan(x)))
-    vectors = rows.where(complete).cache()
-    distinct = vectors.select("vec").distinct().limit(k).count()
+    usable = spread(rows.where(complete))
+    vectors = keep(packed(usable), "vectors")
+    distinct = vectors.select(F.xxhash64("vec")).distinct().limit(k).count()
+    if not distinct:
+        return df.select(id_col, F.lit(None).cast("int").alias("cluster"))
     km = KMeans(k=min(k, distinct), seed=seed, featuresCol="features", maxIter=50, tol=1e-9)
-    model = km.fit(vectors.withColumn("features", array_to_vector("vec")))
-    centers = [list(map(float, c)) for c in model.clusterCenters()]
-    assigned = _assign(vectors, centers)
-    for _ in range(max_rounds):
-        centers = _centers(assigned, centers)
-        moved = _assign(assigned.withColumnRenamed("cluster", "_old"), centers)
-        changed = moved.where(F.col("cluster") != F.col("_old")).limit(1).count()
-        assigned = moved.drop("_old").checkpoint()
-        if not changed:
-            break
-    else:
-        raise RuntimeError(f"vectors still change clusters after {max_rounds} rounds")
-    placed = assigned.select(id_col, "cluster")
-    vectors.unpersist()
-    unplaced = rows.where(~complete).select(id_col, F.lit(None).cast("int").alias("cluster"))
-    return placed.unionByName(unplaced)
+    model = km.fit(usable.select(array_to_vector("vec").alias("features")))
+    centers = stable_centers(vectors, np.array(model.clusterCenters(), dtype=float), min(k, distinct), max_rounds)
+    found = placed(vectors, centers).select("id", "cluster")
+    unplaced = rows.where(~complete | F.col("vec").isNull()).select("id", F.lit(None).cast("int").alias("cluster"))
+    return found.unionByName(unplaced).withColumnRenamed("id", id_col)
 
 
 def cluster_embeddings_job(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
     """A k-means cluster (k = 8) for every embedding vector."""
-    from faresight.session import checkpoint_root
-
-    checkpoint_root(spark)
     return cluster_vectors(read_table(spark, data_dir, "embeddings", ["vec_id", "embedding"]), k)

@@ -4,9 +4,10 @@ import re
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
-from faresight.ml import recommend, retrieval, text, trips
+from faresight.ml import clusters, recommend, retrieval, text, trips
 
 
 def test_tip_model_beats_mean_and_predicts(spark, sf001):
@@ -150,3 +151,18 @@ def test_daily_forecast_is_bounded_on_uneven_weeks(spark):
     mean = history.orderBy(F.desc("day")).limit(28).agg(F.avg("trips")).first()[0]
     for r in forecast_daily(history).collect():
         assert mean / 2 <= r.forecast <= 2 * mean and r.lower <= r.forecast <= r.upper
+
+
+@pytest.mark.parametrize("border", [65_536, 200])
+def test_clusters_are_stable_after_few_passes(spark, monkeypatch, border):
+    monkeypatch.setattr(clusters, "BORDER", border)
+    monkeypatch.setattr(clusters, "START", border)
+    x = np.random.default_rng(5).normal(size=(3_000, 12))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    spark.sparkContext.setJobGroup(f"clusters-{border}", "clusters")
+    found = text.cluster_vectors(df).toPandas().sort_values("vec_id")["cluster"].to_numpy()
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup(f"clusters-{border}")
+    means = np.stack([x[found == c].mean(axis=0) for c in range(8)])
+    apart = np.linalg.norm(x[:, None] - means, axis=2)
+    assert (apart[np.arange(len(x)), found] <= apart.min(axis=1) * (1 + 1e-6)).all()
+    assert border == 200 or len(jobs) < 90
