@@ -126,3 +126,9 @@ def test_scd2_by_time(spark):
                               "k int, v string, t timestamp_ntz")
     out = sorted((r.v, r.valid_to, r.is_current) for r in loads.scd2_by_time(h, b, ["k"], "t").collect())
     assert out == [("a", ts(2024, 2, 1), False), ("b", ts(2024, 3, 1), False), ("c", None, True)]
+
+
+def test_many_pages_share_few_tasks():
+    parts = api.paged_source("pages", str, list(range(1, 1_001)), 8)({}).reader(None).partitions()
+    assert len(parts) == 8
+    assert [key for part in parts for key in part.keys] == list(range(1, 1_001))
