@@ -23,10 +23,16 @@ FILE_ROWS = 2_000_000
 
 
 def _range_number(value: Column, bounds: list) -> Column:
-    """Number of bounds below ``value``, repeated ones included, so that the numbers
-    keep to shares of the rows; a null comes first."""
-    below = F.filter(F.array(*map(F.lit, bounds)), lambda b: b < value) if bounds else F.array()
-    return F.when(value.isNull(), 0).otherwise(F.size(below))
+    """Number of bounds below the whole number ``value``, repeated ones included, so that
+    the numbers keep to shares of the rows; a null comes first.
+
+    The bounds are halved until one is left, so a row costs a few comparisons."""
+    def search(low: int, high: int) -> Column:
+        if low == high:
+            return F.lit(low)
+        middle = (low + high) // 2
+        return F.when(value > F.lit(bounds[middle]), search(middle + 1, high)).otherwise(search(low, middle))
+    return F.when(value.isNull(), 0).otherwise(search(0, len(bounds)))
 
 
 def curve_place(numbers: list[Column], bits: int = BITS) -> Column:

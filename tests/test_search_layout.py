@@ -2,7 +2,7 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
-from faresight.plans.search_layout import cluster_trips_for_search_job, curve_place, search_cost, write_clustered
+from faresight.plans.search_layout import _range_number, cluster_trips_for_search_job, curve_place, search_cost, write_clustered
 from faresight.session import scratch_path
 
 
@@ -42,3 +42,9 @@ def test_curve_takes_bits_in_turn(spark):
 def test_empty_table_has_no_searches(spark):
     table = spark.createDataFrame([], "a int")
     assert search_cost(write_clustered(table, scratch_path(spark, "layout"), {"a": F.col("a")}), {"a": F.col("a")}).collect() == []
+
+
+def test_range_numbers_count_the_bounds_below_without_trying_all(spark):
+    numbers = spark.range(9).select("id", _range_number(F.when(F.col("id") > 0, F.col("id")), [1, 1, 3, 7]).alias("n"))
+    assert [r.n for r in numbers.orderBy("id").collect()] == [0, 0, 2, 2, 3, 3, 3, 3, 4]
+    assert "lambda" not in numbers._jdf.queryExecution().toString()
