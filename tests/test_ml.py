@@ -4,6 +4,7 @@ import re
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -166,3 +167,17 @@ def test_clusters_are_stable_after_few_passes(spark, monkeypatch, border):
     apart = np.linalg.norm(x[:, None] - means, axis=2)
     assert (apart[np.arange(len(x)), found] <= apart.min(axis=1) * (1 + 1e-6)).all()
     assert border == 200 or len(jobs) < 90
+
+
+def test_best_parts_of_a_block_are_exact_and_few():
+    rng = np.random.default_rng(2)
+    own, parts = rng.normal(size=(40, 4)).astype(np.float32), (rng.normal(size=(12_000, 4)) * rng.random((12_000, 1))).astype(np.float32)
+    scores = own @ parts.T
+    bought = [sorted(np.argsort(-scores[i])[:i].tolist() + [11_999]) for i in range(40)]
+    customers = pa.table({"o_custkey": range(40), "features": list(own), "bought": pa.array(bought, pa.list_(pa.int64()))})
+    found = recommend._best_unbought(10)(customers, pa.table({"l_partkey": range(12_000), "features": list(parts)})).to_pandas()
+    assert len(found) == 40 * 10
+    for i, rows in found.groupby("o_custkey"):
+        scores[i, bought[i]] = -np.inf
+        assert set(rows["l_partkey"]) == set(np.argsort(-scores[i])[:10])
+        assert np.allclose(rows["score"], scores[i, rows["l_partkey"]], atol=1e-5)
