@@ -199,3 +199,18 @@ def test_interval_from_noon_to_noon_keeps_the_rows_around_it(spark, sf0001):
         left = sorted(r[0] for r in spark.read.parquet(stg).select(F.col("pickup_datetime").cast("string")).collect())
         assert left == [t for t in times if batch is trips or t != times[2]]
         assert {str(r.trip_date): r.trip_count for r in out.collect()} == {"2024-03-01": 2, "2024-03-02": len(left) - 2}
+
+
+def test_later_rows_join_a_stored_table_without_a_rewrite(spark):
+    day = lambda n: dt.datetime(2024, 1, n)
+    path = scratch_path(spark, "high_water")
+    spark.createDataFrame([("a", day(1)), ("b", day(3))], "id string, at timestamp_ntz").write.parquet(path)
+    files = set(spark.read.parquet(path).inputFiles())
+    source = spark.createDataFrame([("late", day(2), 1), ("same", day(3), 1), ("c", day(4), 1)], "id string, at timestamp_ntz, n int")
+    for _ in range(2):
+        out = loads.load_above_high_water(spark, source, path, "at", ["id"])
+        assert sorted(map(tuple, out.collect())) == [("a", day(1), None), ("b", day(3), None), ("c", day(4), 1)]
+        assert files < set(out.inputFiles())
+    newer = spark.createDataFrame([("a", day(5), 2)], "id string, at timestamp_ntz, n int")
+    out = loads.load_above_high_water(spark, newer, path, "at", ["id"])
+    assert sorted(map(tuple, out.collect())) == [("a", day(5), 2), ("b", day(3), None), ("c", day(4), 1)]
