@@ -18,6 +18,13 @@ def split_flag(cols: list[str], eval_tenths: int = 2) -> Column:
     return F.when(h < eval_tenths, F.lit("eval")).otherwise(F.lit("train"))
 
 
+def spread_rows(df: DataFrame, rows: int = 500_000) -> DataFrame:
+    """``df`` in partitions of about ``rows`` rows at most, for learners that hold
+    partitions in memory: a well compressed file makes a partition many times its size."""
+    parts = -(-df.count() // rows)
+    return df.repartition(max(parts, df.sparkSession.sparkContext.defaultParallelism)) if parts > 1 else df
+
+
 def regression_metrics(pred: DataFrame, label: str, prediction: str = "prediction", by: str = "split") -> DataFrame:
     """Rows, MAE, MSE, R² and explained variance per group, in one
     aggregate."""

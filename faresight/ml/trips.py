@@ -12,7 +12,7 @@ from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from faresight.ml.common import model_path, regression_metrics, split_flag
+from faresight.ml.common import model_path, regression_metrics, split_flag, spread_rows
 from faresight.plans.trips import trip_fact_from_tables
 from faresight.sources.tables import read_table
 
@@ -102,7 +102,7 @@ def duration_boosted_trees_job(spark: SparkSession, data_dir: str, max_iter: int
     train = rows.where(F.col("split") == "train")
     assembler = VectorAssembler(inputCols=DURATION_FEATURES, outputCol="features")
     gbt = GBTRegressor(featuresCol="features", labelCol="duration", maxIter=max_iter, maxDepth=5, seed=7)
-    model = Pipeline(stages=[assembler, gbt]).fit(train)
+    model = Pipeline(stages=[assembler, gbt]).fit(spread_rows(train))
     mean = train.agg(F.avg("duration")).first()[0]
     pred = model.transform(rows)
     return pred.groupBy("split").agg(
@@ -224,7 +224,7 @@ def classify_payment_type(yellow: DataFrame, payments: DataFrame, path: str) ->
     model = Pipeline(stages=[
         VectorAssembler(inputCols=[f"_{c}" for c in PAYMENT_FEATURES], outputCol="features"),
         DecisionTreeClassifier(maxDepth=6, seed=5),
-        IndexToString(inputCol="prediction", outputCol="code", labels=names.labels)]).fit(names.transform(learned))
+        IndexToString(inputCol="prediction", outputCol="code", labels=names.labels)]).fit(names.transform(spread_rows(learned)))
     model.write().overwrite().save(path)
     return PipelineModel.load(path).transform(rows).select(
         *result, F.col("code").cast("bigint").alias("predicted_payment_type"),

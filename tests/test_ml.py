@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from faresight.ml import clusters, recommend, retrieval, text, trips
+from faresight.ml import clusters, common, recommend, retrieval, text, trips
 
 
 def test_tip_model_beats_mean_and_predicts(spark, sf001):
@@ -181,3 +181,9 @@ def test_best_parts_of_a_block_are_exact_and_few():
         scores[i, bought[i]] = -np.inf
         assert set(rows["l_partkey"]) == set(np.argsort(-scores[i])[:10])
         assert np.allclose(rows["score"], scores[i, rows["l_partkey"]], atol=1e-5)
+
+
+def test_rows_are_spread_for_learners(spark):
+    rows = spark.range(0, 100, 1, 1)
+    assert common.spread_rows(rows, 9).rdd.getNumPartitions() == 12
+    assert common.spread_rows(rows, 100).rdd.getNumPartitions() == 1
