@@ -74,6 +74,20 @@ def _worded(texts: DataFrame, documents: int) -> DataFrame:
         "doc", "name", "pos", F.xxhash64(F.lit("branch"), "branch").alias("leaf")), "worded_lines")
 
 
+def _possible(sketches: DataFrame) -> DataFrame:
+    """(doc, head) of the documents that a value of a sketch leads to and that can be similar.
+
+    A value leads to the smallest document that has it, so a document below that one
+    lacks it.  A head can therefore share only the values that lead to it or to a smaller
+    document.  Where these are too few, the two sketches need not be compared."""
+    values = sketches.select("doc", F.size("sketch").alias("size"), F.explode("sketch").alias("value"))
+    heads = keep(values.groupBy("value").agg(F.min("doc").alias("head"), F.max("doc").alias("last"))
+                 .where("head < last").select("value", "head"), "sketch_heads")
+    led = values.join(bounded(heads), "value").where("head < doc").groupBy("doc", "size").agg(F.sort_array(F.collect_list("head")).alias("heads"))
+    enough = F.slice("heads", F.ceil(SIMILAR * F.col("size")).cast("int"), F.size("heads"))
+    return led.select("doc", F.explode(F.array_distinct(enough)).alias("head"))
+
+
 def _followed(texts: DataFrame) -> DataFrame:
     """(doc, root) for each of the texts (doc, text) that is a near copy of a smaller one."""
     words = F.filter(F.split("text", r"\s+"), lambda w: w != "")
@@ -82,11 +96,8 @@ def _followed(texts: DataFrame) -> DataFrame:
     value = F.xxhash64("a", "b")
     minima = pairs.select("doc", value.alias("value")).groupBy("doc", F.pmod("value", F.lit(BINS)).alias("bin")).agg(F.min("value").alias("value"))
     sketches = keep(minima.groupBy("doc").agg(F.collect_list("value").alias("sketch")), "text_sketches")
-    values = sketches.select("doc", F.explode("sketch").alias("value"))
-    heads = keep(values.groupBy("value").agg(F.min("doc").alias("head"), F.max("doc").alias("last"))
-                 .where("head < last").select("value", "head"), "sketch_heads")
-    tried = values.join(bounded(heads), "value").where("head < doc").select("doc", "head").distinct()
-    tried = tried.join(sketches, "doc").join(sketches.select(F.col("doc").alias("head"), F.col("sketch").alias("other")), "head")
+    tried = bounded(keep(_possible(sketches), "possible_copies"))
+    tried = sketches.join(tried, "doc").join(sketches.select(F.col("doc").alias("head"), F.col("sketch").alias("other")), "head")
     alike = F.size(F.array_intersect("sketch", "other")) >= SIMILAR * F.greatest(F.size("sketch"), F.size("other"))
     return keep(tried.where(alike).groupBy("doc").agg(F.min("head").alias("root")), "near_copies")
 

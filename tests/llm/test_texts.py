@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from faresight.llm.decontaminate import find_passages, without_contaminated
 from faresight.llm.language import document_languages, identify, train_network
 from faresight.llm.licenses import scan_licenses
-from faresight.llm.line_templates import drop_recurring_lines
+from faresight.llm.line_templates import SIMILAR, _possible, drop_recurring_lines
 from faresight.llm.secrets import find_secrets, randomness
 
 PROSE = "the quick brown fox jumps over one lazy dog while seven wise owls look on from 12 tall trees in March".split()
@@ -137,6 +137,21 @@ def test_near_copies_keep_their_lines(spark, copies):
     assert drop_recurring_lines(documents(spark, docs)).where("n_dropped > 0").count() == 0
 
 
+def test_only_sketches_that_can_be_similar_are_compared(spark):
+    rng = random.Random(5)
+    sketch = lambda i: {*rng.sample(range(60), 12), *range(1_000 * i, 1_000 * i + 20)}  # common values and own ones
+    sketches = {i: sketch(i) for i in range(1, 200)}
+    for i in range(200, 260):  # shares most values with one of the others
+        sketches[i] = {*rng.sample(sorted(sketches[i - 199]), rng.randrange(15, 32)), 1_000 * i}
+    rows = spark.createDataFrame([(i, sorted(s)) for i, s in sketches.items()], "doc long, sketch array<long>")
+    tried = {(r.doc, r.head) for r in _possible(rows).collect()}
+    leads = {v: min(i for i, s in sketches.items() if v in s) for v in set().union(*sketches.values())}
+    led = {(i, leads[v]) for i, s in sketches.items() for v in s if leads[v] < i}
+    alike = {(a, b) for a, b in led if len(sketches[a] & sketches[b]) >= SIMILAR * max(len(sketches[a]), len(sketches[b]))}
+    assert len(alike) > 20 and alike <= tried <= led
+    assert all(a >= 200 for a, _ in tried)
+
+
 def test_recurring_passages_go_whole(spark):
     rng = random.Random(1)
     head, paragraph, foot = prose(rng, 2, 4), prose(rng, 1, 6), prose(rng, 3, 5)
