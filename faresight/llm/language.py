@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from faresight.llm.tables import with_fields
+from faresight.llm.tables import lean, with_fields
 from faresight.sources.tables import read_table
 
 WINDOW = 256
@@ -167,7 +167,7 @@ def identify(docs: DataFrame, network: ByteNetwork, text: str = "text") -> DataF
 def identify_rows(rows: DataFrame, network: ByteNetwork) -> DataFrame:
     letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     return (rows.select("row", letter.alias("letter"), F.col("text").cast("binary").alias("text"))
-            .mapInArrow(_predict(network), with_fields(rows, ["row"], "lang_pred string, score double")))
+            .mapInArrow(lean(_predict(network)), with_fields(rows, ["row"], "lang_pred string, score double")))
 
 
 def held_out(key: Column | str) -> Column:

@@ -110,6 +110,7 @@ def _count(tokenizer: str):
                 part = batch.slice(start, TEXTS)
                 _, counts = encoder.encode(part["text"], END_ID)
                 yield pa.record_batch([part["key"], pa.array(counts, pa.int64())], names=["key", "n_tokens"])
+        encoder.keep_recurring()
     return run
 
 

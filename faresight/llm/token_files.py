@@ -16,7 +16,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -57,6 +57,18 @@ class WordEncoder:
     def _forget(self) -> None:
         self.known: dict[str, int] = {}
         self.ids, self.edges = np.zeros(0, dtype=np.uint32), np.zeros(1, dtype=np.int64)
+        self.uses = np.zeros(0, dtype=np.uint32)
+
+    def keep_recurring(self) -> None:
+        """Forget words that a single call of ``encode`` has met, and those kept before but not met since.
+        Most words of a corpus are such, and a waiting process would hold them for nothing."""
+        recurs, sizes = self.uses > 1, np.diff(self.edges)
+        self.ids = self.ids[np.repeat(recurs, sizes)]
+        self.edges = np.insert(np.cumsum(sizes[recurs]), 0, 0)
+        words = pa.array(compress(self.known, recurs), pa.string())
+        self.known = {}  # the old words go before new copies are made: scattered among free places, they would hold these too
+        self.known = dict(zip(words.to_pylist(), range(len(words))))
+        self.uses = np.ones(len(self.known), dtype=np.uint32)
 
     def _ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         codes = [code.ids for code in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -74,6 +86,7 @@ class WordEncoder:
         self.known.update(zip(plain + other, range(len(self.known), len(self.known) + len(words))))
         self.ids = np.concatenate([self.ids, ids, more])
         self.edges = np.concatenate([self.edges, self.edges[-1] + np.cumsum(np.concatenate([sizes, counts]))])
+        self.uses = np.concatenate([self.uses, np.zeros(len(words), dtype=np.uint32)])
 
     def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, each followed by ``end``, and the number of ids of each text."""
@@ -85,6 +98,7 @@ class WordEncoder:
             self._forget()
         self._learn([w for w in distinct if w not in self.known])
         numbers = np.fromiter(map(self.known.__getitem__, distinct), dtype=np.int64, count=len(distinct))
+        self.uses[numbers] += 1
         numbers = numbers[coded.indices.to_numpy(zero_copy_only=False)]
         ends = np.cumsum(counts)
         starts = np.insert(self.edges[numbers], ends, len(self.ids))

@@ -7,6 +7,7 @@ from hashlib import sha1
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from odd_rows import documents, odd_texts
 from pyspark.sql import functions as F
@@ -14,8 +15,8 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from faresight.llm import simple8b
-from faresight.llm.packing import best_bounds, pack, pack_texts
-from faresight.llm.token_files import read_token_files, write_token_files
+from faresight.llm.packing import TEXTS, _count, best_bounds, pack, pack_texts
+from faresight.llm.token_files import read_token_files, word_encoder, write_token_files
 from faresight.llm.warc import LoserTree, capture_history, read_archives, write_archives
 from faresight.session import scratch_path
 
@@ -112,6 +113,17 @@ def test_batches_hold_no_more_tokens_than_their_budget(spark, vocabulary):
     assert all(r.n_tokens <= r.padded_length for r in got)
 
 
+def test_counting_tokens_leaves_only_recurring_words_in_memory(vocabulary):
+    texts = [f"the cat's x{i} 你好{i}" for i in range(3 * TEXTS)]
+    batch = pa.record_batch([pa.array(range(len(texts))), pa.array(texts)], names=["key", "text"])
+    tokenizer = Tokenizer.from_file(vocabulary)
+    want = [len(tokenizer.encode(text, add_special_tokens=False).ids) + 1 for text in texts]
+    for _ in range(2):  # the second task starts with the words that the first one left
+        got = [n for part in _count(vocabulary)(iter([batch])) for n in part["n_tokens"].to_pylist()]
+        assert got == want
+        assert set(word_encoder(vocabulary).known) == {"the", "cat's"}
+
+
 def test_pipeline_keeps_the_columns_until_packing(spark, sf0001, vocabulary):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
     name, stage = corpus_pipeline.STAGES[1]
